@@ -196,3 +196,44 @@ def latest_book(spark: SparkSession, root: str) -> DataFrame:
 def book_freshness(spark: SparkSession, root: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
     """Per symbol snapshot count, newest time and its age."""
     return book_ops.book_freshness(stored_books(spark, root), as_of)
+
+
+# ---------------------------------------------------------------- messages
+
+def write_messages(messages: DataFrame, sink: str) -> None:
+    """Append messages to a message folder (JSON lines; any other batch or
+    streaming sink takes the same rows)."""
+    messages.write.mode("append").json(sink)
+
+
+def read_message_folder(spark: SparkSession, sink: str) -> DataFrame:
+    return spark.read.schema("channel string, symbol string, timestamp bigint, value string").json(sink)
+
+
+def publish_candles(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every stored bar on its symbol's and the all-symbols channel,
+    write the messages to a sink and return them as written."""
+    from marketlake.session import work_dir
+    from marketlake.sources.messages import publish_candles as encode
+    sink = work_dir(spark, "candle-messages")
+    write_messages(encode(stored_candles(spark, root)), sink)
+    return read_message_folder(spark, sink)
+
+
+def publish_books(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every stored snapshot on its symbol's and the all-symbols
+    channel, write the messages to a sink and return them as written."""
+    from marketlake.session import work_dir
+    from marketlake.sources.messages import publish_books as encode
+    sink = work_dir(spark, "book-messages")
+    write_messages(encode(stored_books(spark, root)), sink)
+    return read_message_folder(spark, sink)
+
+
+def route_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Deliver per-symbol candle and book messages to matching subscribers."""
+    from marketlake.sources import messages as msg
+    candles = msg.publish_candles(stored_candles(spark, root)).withColumn("type", F.lit("candles"))
+    books = msg.publish_books(stored_books(spark, root)).withColumn("type", F.lit("orderbook"))
+    updates = candles.unionByName(books).filter(~F.col("channel").endswith(f":{msg.ALL}"))
+    return msg.route_updates(updates, read_table(spark, root, "subscriptions"))

@@ -1,0 +1,22 @@
+"""DuckDB SQL stating what some queries return, used as their test.
+
+Each statement reads the input tables as views under their own names
+(``kline_landings``, ``order_logs``, ...). The statements live as .sql files
+beside this module, named for what they compute; the candle statements
+share the stored-candles CTE.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_SQL = Path(__file__).with_name("sql")
+
+
+def _read(name: str) -> str:
+    return (_SQL / f"{name}.sql").read_text()
+
+
+STORED_CANDLES_CTE = _read("stored_candles")
+INGESTED_CANDLES = STORED_CANDLES_CTE + "\nSELECT * FROM candles\n"
+RESAMPLED_CANDLES = STORED_CANDLES_CTE + _read("resampled_candles")
