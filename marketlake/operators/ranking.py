@@ -10,7 +10,11 @@ the rows of the same group in earlier partitions are added from a small
 per-(group, partition) count table.
 
 The order keys must be unique within a group, so the numbering is a total
-order and a recomputed partition numbers its rows the same way.
+order. The tagged rows are checkpointed to the shared checkpoint folder
+before they are used twice (for the counts and for the numbering): range
+bounds are sampled per exchange, so two separate exchanges of the same rows
+could cut the ranges differently, while the checkpointed copy is one fixed
+partitioning that also survives the loss of an executor.
 """
 
 from __future__ import annotations
@@ -18,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.session import checkpoint_root
+
 
 def rank_within(df: DataFrame, group_by: list[str], order_by: list, name: str = "rank",
                 num_partitions: int | None = None, size_name: str | None = None) -> DataFrame:
@@ -30,8 +36,9 @@ def rank_within(df: DataFrame, group_by: list[str], order_by: list, name: str =
     keys = [F.col(g) for g in group_by] + order_cols
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    checkpoint_root(df.sparkSession)
     tagged = ranged.select("*", F.spark_partition_id().alias("_pid"),
-                           F.monotonically_increasing_id().alias("_mid"))
+                           F.monotonically_increasing_id().alias("_mid")).checkpoint(eager=True)
     group_cols = list(group_by)
     counts = tagged.groupBy(*group_cols, "_pid").agg(F.min("_mid").alias("_first_mid"),
                                                      F.count(F.lit(1)).alias("_n"))
