@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlake.schemas import PRICE, PRICE_SUM
 from marketlake.timeframes import (
-    ROLLUP_PARENT, TIMEFRAMES, bucket_close_time, bucket_start_ms, clock_period_start, width_minutes,
+    MINUTE_MS, TIMEFRAMES, bucket_close_time, bucket_start_ms, clock_period_start, width_minutes,
 )
 
 BAR_VALUES = ["open_price", "high_price", "low_price", "close_price", "volume", "quote_volume",
@@ -71,23 +71,36 @@ def _rollup(rows: DataFrame, timeframe: str) -> DataFrame:
     bucket lies wholly inside one coarser bucket.
     """
     start = bucket_start_ms(F.col("ts"), timeframe).alias("bucket")
-    agg = rows.groupBy("symbol", start).agg(
-        F.min_by("open_price", "ts").alias("open_price"),
-        F.max("high_price").alias("high_price"),
-        F.min("low_price").alias("low_price"),
-        F.max_by("close_price", "ts").alias("close_price"),
-        *[F.sum(c).cast(PRICE_SUM).alias(c) for c in ["volume", "quote_volume"]],
-        F.sum("trades").alias("trades"),
-        *[F.sum(c).cast(PRICE_SUM).alias(c) for c in ["taker_buy_volume", "taker_buy_quote_volume"]])
+    agg = rows.groupBy("symbol", start).agg(*_rollup_aggs())
     return agg.withColumnRenamed("bucket", "ts")
 
 
+def _rollup_aggs() -> list[Column]:
+    return [F.min_by("open_price", "ts").alias("open_price"),
+            F.max("high_price").alias("high_price"),
+            F.min("low_price").alias("low_price"),
+            F.max_by("close_price", "ts").alias("close_price"),
+            *[F.sum(c).cast(PRICE_SUM).alias(c) for c in ["volume", "quote_volume"]],
+            F.sum("trades").alias("trades"),
+            *[F.sum(c).cast(PRICE_SUM).alias(c) for c in ["taker_buy_volume", "taker_buy_quote_volume"]]]
+
+
 def _present(rows: DataFrame, timeframe: str) -> DataFrame:
     return rows.select(
         "symbol", F.col("ts").alias("timestamp"), F.timestamp_millis("ts").alias("open_time"),
         bucket_close_time(F.col("ts"), timeframe).alias("close_time"), *BAR_VALUES)
 
 
+def rollup_bars(bars: DataFrame, timeframe: str) -> DataFrame:
+    """Bars of any timeframe (timestamp = bar start) rolled up to a coarser
+    ``timeframe`` whose buckets are unions of whole input bars."""
+    rows = bars.select("symbol", F.col("timestamp").alias("ts"), "open_price", "high_price", "low_price",
+                       "close_price", *[F.col(c).cast(PRICE_SUM).alias(c) for c in ["volume", "quote_volume"]],
+                       F.col("trades").cast("bigint").alias("trades"),
+                       *[F.col(c).cast(PRICE_SUM).alias(c) for c in ["taker_buy_volume", "taker_buy_quote_volume"]])
+    return _present(_rollup(rows, timeframe), timeframe)
+
+
 def resample(candles: DataFrame, timeframe: str) -> DataFrame:
     """Minute bars rolled up to one timeframe, one row per (symbol, bucket).
 
@@ -102,26 +115,22 @@ def resample(candles: DataFrame, timeframe: str) -> DataFrame:
 def resample_candles(candles: DataFrame, timeframes: list[str] | None = None) -> DataFrame:
     """Minute bars rolled up to every timeframe, tagged with ``timeframe``.
 
-    Coarser timeframes are built from finer roll-ups rather than from the
-    minute bars again (5 minutes from 1, 15 from 5, ... 1M from 1D): all the
-    aggregates are decomposable, so the result is the same as rolling up the
-    minutes directly, while each step reads a fraction of the rows.
+    Each bar is tagged with its bucket in every timeframe and all buckets are
+    aggregated in one hash aggregation: partial aggregation runs before the
+    single shuffle, so each map task ships one partial bar per (timeframe,
+    symbol, bucket) it saw, and the landings are parsed once for all
+    timeframes.
     """
     wanted = list(TIMEFRAMES) if timeframes is None else timeframes
-    for tf in wanted:
-        width_minutes(tf)
-    levels: dict[str, DataFrame] = {"1": _rollup(_as_rollup_input(candles), "1")}
-
-    def level(tf: str) -> DataFrame:
-        if tf not in levels:
-            levels[tf] = _rollup(level(ROLLUP_PARENT[tf]), tf)
-        return levels[tf]
-
-    parts = [_present(level(tf), tf).select(F.lit(tf).alias("timeframe"), "*") for tf in wanted]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    keys = F.array(*[F.struct(F.lit(tf).alias("timeframe"),
+                              F.lit(width_minutes(tf) * MINUTE_MS).alias("width"),
+                              bucket_start_ms(F.col("ts"), tf).alias("bucket")) for tf in wanted])
+    tagged = _as_rollup_input(candles).select("*", F.inline(keys))
+    agg = tagged.groupBy("timeframe", "width", "symbol", "bucket").agg(*_rollup_aggs())
+    return agg.select("timeframe", "symbol", F.col("bucket").alias("timestamp"),
+                      F.timestamp_millis("bucket").alias("open_time"),
+                      F.timestamp_millis(F.col("bucket") + F.col("width") - F.lit(1000)).alias("close_time"),
+                      *BAR_VALUES)
 
 
 def _utc_millis(value: dt.datetime | str) -> int:

@@ -59,8 +59,15 @@ def kline_cells(landings: DataFrame, keep_payload: bool = False) -> DataFrame:
         F.from_json(quote_bare_numbers(F.col("payload")), "array<array<string>>").alias("bars"),
     )
     extra = ["payload"] if keep_payload else []
-    return parsed.select("symbol", "received_at", *extra,
-                         F.posexplode("bars").alias("position", "bar"))
+    return _explode_bars(parsed, ["symbol", "received_at", *extra])
+
+
+def _explode_bars(parsed: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per bar of ``bars``. The outer explode (and a filter on its
+    result) keeps Spark from inferring a filter on ``bars`` that would parse
+    every payload a second time."""
+    rows = parsed.select(*keep, F.posexplode_outer("bars").alias("position", "bar"))
+    return rows.filter(F.col("position").isNotNull())
 
 
 def _bar_problem(bar: Column) -> Column:
@@ -123,8 +130,7 @@ def ranked_kline_sightings(landings: DataFrame) -> DataFrame:
     parsed = ranked.select(
         "symbol", "received_at", "payload_rank",
         F.from_json(quote_bare_numbers(F.col("payload")), "array<array<string>>").alias("bars"))
-    cells = parsed.select("symbol", "received_at", "payload_rank",
-                          F.posexplode("bars").alias("position", "bar"))
+    cells = _explode_bars(parsed, ["symbol", "received_at", "payload_rank"])
     return (cells.filter(_bar_problem(F.col("bar")).isNull())
             .select("symbol", "received_at", "position", "payload_rank", *_bar_columns(F.col("bar"))))
 
@@ -142,7 +148,7 @@ def kline_rejects(landings: DataFrame) -> DataFrame:
     bad_payload = parsed.filter(F.col("bars").isNull()).select(
         "symbol", "received_at", F.lit(None).cast("int").alias("position"),
         F.lit("bad_payload").alias("reason"))
-    bad_bars = (parsed.select("symbol", "received_at", F.posexplode("bars").alias("position", "bar"))
+    bad_bars = (_explode_bars(parsed, ["symbol", "received_at"])
                 .select("symbol", "received_at", "position", _bar_problem(F.col("bar")).alias("reason"))
                 .filter(F.col("reason").isNotNull()))
     return bad_bars.unionByName(bad_payload)

@@ -65,6 +65,8 @@ def test_stored_candles_match_duckdb(spark, odd_root):
 def test_nested_rollups_equal_direct_rollups(spark, small_root):
     candles = market.stored_candles(spark, small_root).cache()
     nested = ops.resample_candles(candles)
+    five = ops.resample(candles, "5")
+    assert ops.rollup_bars(five, "15").exceptAll(ops.resample(candles, "15")).count() == 0
     for tf in TIMEFRAMES:
         direct = ops.resample(candles, tf)
         assert nested.filter(F.col("timeframe") == tf).drop("timeframe").exceptAll(direct).count() == 0
