@@ -37,16 +37,17 @@ def append_candles(spark: SparkSession, new_candles: DataFrame, table_path: str)
     """Append first-sighting candles whose (symbol, timestamp) the table does
     not hold; stored rows are never changed. Only the day folders of the new
     rows receive files. Returns the rows appended (as written)."""
-    if storage.table_exists(spark, table_path):
-        stored = storage.read_days(spark, table_path, CANDLES).select("symbol", "timestamp", "day")
-        fresh = new_candles.join(stored, ["symbol", "timestamp", "day"], "left_anti")
-    else:
-        fresh = new_candles
     staging = work_dir(spark, "candles-new")
-    fresh.select(*CANDLES.fieldNames()).write.mode("overwrite").parquet(staging)
-    staged = spark.read.schema(CANDLES).parquet(staging)
-    storage.write_days(staged, table_path, CANDLE_SORT, mode="append")
-    return staged
+    new_candles.select(*CANDLES.fieldNames()).write.mode("overwrite").parquet(staging)
+    fresh = spark.read.schema(CANDLES).parquet(staging)
+    if storage.table_exists(spark, table_path):
+        days = storage.touched_days(fresh)
+        stored = storage.read_slices(spark, table_path, CANDLES, days).select("symbol", "timestamp", "day")
+        kept = work_dir(spark, "candles-kept")
+        fresh.join(stored, ["symbol", "timestamp", "day"], "left_anti").write.mode("overwrite").parquet(kept)
+        fresh = spark.read.schema(CANDLES).parquet(kept)
+    storage.write_days(fresh, table_path, CANDLE_SORT, mode="append")
+    return fresh
 
 
 def collector_state_after(state: DataFrame, loaded: DataFrame, is_realtime: bool,
@@ -170,12 +171,12 @@ def upsert_books(spark: SparkSession, new_books: DataFrame, table_path: str) ->
     if not storage.table_exists(spark, table_path):
         storage.write_days(new_books.select(*BOOKS.fieldNames()), table_path, BOOK_SORT, mode="overwrite")
         return
-    stored = storage.read_days(spark, table_path, BOOKS)
-    touched_days = new_books.select("day").distinct()
-    kept = (stored.join(touched_days, "day", "left_semi")
-            .join(new_books.select("symbol", "timestamp"), ["symbol", "timestamp"], "left_anti"))
-    merged = kept.unionByName(new_books.select(*BOOKS.fieldNames()))
-    storage.replace_days(spark, merged, table_path, BOOK_SORT)
+    staging = work_dir(spark, "books-new")
+    new_books.select(*BOOKS.fieldNames()).write.mode("overwrite").parquet(staging)
+    incoming = spark.read.schema(BOOKS).parquet(staging)
+    stored = storage.read_slices(spark, table_path, BOOKS, storage.touched_days(incoming))
+    kept = stored.join(incoming.select("symbol", "timestamp"), ["symbol", "timestamp"], "left_anti")
+    storage.replace_days(spark, kept.unionByName(incoming), table_path, BOOK_SORT)
 
 
 def _books_of(landed: DataFrame) -> DataFrame:

@@ -20,3 +20,5 @@ def _read(name: str) -> str:
 STORED_CANDLES_CTE = _read("stored_candles")
 INGESTED_CANDLES = STORED_CANDLES_CTE + "\nSELECT * FROM candles\n"
 RESAMPLED_CANDLES = STORED_CANDLES_CTE + _read("resampled_candles")
+STORED_BOOKS_CTE = _read("stored_books")
+INGESTED_BOOKS = STORED_BOOKS_CTE + "\nSELECT * FROM books\n"

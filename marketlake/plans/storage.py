@@ -87,3 +87,15 @@ def compact_days(spark: SparkSession, path: str, schema: T.StructType, before: d
     (staged.repartitionByRange(*keys).sortWithinPartitions(*keys)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
      .partitionBy("day").parquet(path))
+
+
+def touched_days(rows: DataFrame) -> list:
+    """The distinct ``day`` values of ``rows``: a short list of dates (one per
+    day folder), used as a static partition filter so that merges read only
+    the slices they change."""
+    return sorted(r.day for r in rows.select("day").distinct().collect())
+
+
+def read_slices(spark: SparkSession, path: str, schema: T.StructType, days: list) -> DataFrame:
+    """Only the given day slices of a day-partitioned table."""
+    return read_days(spark, path, schema).filter(F.col("day").isin(days))

@@ -41,28 +41,31 @@ def _batch_winners(landed: DataFrame) -> DataFrame:
                        F.to_date("v.open_time").alias("day"), "v.received_at", "v.position")
 
 
-def merge_candles(spark: SparkSession, winners: DataFrame, path: str) -> None:
+def merge_candles(spark: SparkSession, winners: DataFrame, path: str) -> DataFrame:
     """First write wins across batches: a batch's sighting is stored when its
     key is new, or replaces the stored one when it came earlier (received_at,
     then position). New keys are appended; slices with replacements are
-    rewritten from a staged copy."""
+    rewritten from a staged copy. Returns the batch's candidates as staged."""
     staging = work_dir(spark, "batch-candles")
     winners.write.mode("overwrite").parquet(staging)
     batch = spark.read.schema(STREAM_CANDLES).parquet(staging)
     if not storage.table_exists(spark, path):
         storage.write_days(batch, path, SORT, mode="append")
-        return
-    stored = storage.read_days(spark, path, STREAM_CANDLES)
+        return batch
+    stored = storage.read_slices(spark, path, STREAM_CANDLES, storage.touched_days(batch))
     keys = stored.select("symbol", "timestamp", "day", F.struct("received_at", "position").alias("s_order"))
-    compared = batch.join(keys, ["symbol", "timestamp", "day"], "left")
+    compared_path = work_dir(spark, "batch-candles-compared")
+    batch.join(keys, ["symbol", "timestamp", "day"], "left").write.mode("overwrite").parquet(compared_path)
+    compared = spark.read.parquet(compared_path)
     new = compared.filter(F.col("s_order").isNull()).drop("s_order")
     better = compared.filter(F.struct("received_at", "position") < F.col("s_order")).drop("s_order")
     storage.write_days(new, path, SORT, mode="append")
-    if better.limit(1).count() > 0:
-        days = better.select("day").distinct()
-        kept = (stored.join(days, "day", "left_semi")
+    days = storage.touched_days(better)
+    if days:
+        kept = (storage.read_slices(spark, path, STREAM_CANDLES, days)
                 .join(better.select("symbol", "timestamp"), ["symbol", "timestamp"], "left_anti"))
         storage.replace_days(spark, kept.unionByName(better), path, SORT)
+    return batch
 
 
 def merge_collector_state(spark: SparkSession, loaded: DataFrame, path: str, as_of: dt.datetime) -> None:
@@ -92,10 +95,9 @@ def kline_batch_writer(tables: str):
         staged = work_dir(spark, "kline-batch")
         batch.write.mode("overwrite").parquet(staged)
         landed = spark.read.schema(batch.schema).parquet(staged)
-        winners = _batch_winners(landed)
         path = f"{tables}/candles"
-        merge_candles(spark, winners, path)
-        stored = storage.read_days(spark, path, STREAM_CANDLES)
+        winners = merge_candles(spark, _batch_winners(landed), path)
+        stored = storage.read_slices(spark, path, STREAM_CANDLES, storage.touched_days(winners))
         kept = winners.join(stored.select("symbol", "timestamp", "received_at", "position"),
                             ["symbol", "timestamp", "received_at", "position"], "left_semi")
         _put_batch(landings.kline_rejects(landed), f"{tables}/kline_rejects", batch_id)
@@ -116,17 +118,19 @@ def depth_batch_writer(tables: str):
         new = book_ops.latest_per_key(landings.depth_snapshots(landed, keep_payload=True))
         path = f"{tables}/orderbook_data"
         if storage.table_exists(spark, path):
-            stored = storage.read_days(spark, path, BOOKS)
+            new_path = work_dir(spark, "batch-books")
+            new.select(*BOOKS.fieldNames()).write.mode("overwrite").parquet(new_path)
+            new = spark.read.schema(BOOKS).parquet(new_path)
+            days = storage.touched_days(new)
+            stored = storage.read_slices(spark, path, BOOKS, days)
             keys = stored.select("symbol", "timestamp", F.col("last_update_id").alias("s_id"))
             winners = (new.join(keys, ["symbol", "timestamp"], "left")
                        .filter(F.col("s_id").isNull() | (F.col("last_update_id") > F.col("s_id"))).drop("s_id"))
-            days = winners.select("day").distinct()
-            kept = (stored.join(days, "day", "left_semi")
-                    .join(winners.select("symbol", "timestamp"), ["symbol", "timestamp"], "left_anti"))
-            storage.replace_days(spark, kept.unionByName(winners.select(*BOOKS.fieldNames())), path, SORT)
+            kept = stored.join(winners.select("symbol", "timestamp"), ["symbol", "timestamp"], "left_anti")
+            storage.replace_days(spark, kept.unionByName(winners), path, SORT)
         else:
             storage.write_days(new.select(*BOOKS.fieldNames()), path, SORT)
-        stored = storage.read_days(spark, path, BOOKS)
+        stored = storage.read_slices(spark, path, BOOKS, storage.touched_days(new))
         published = new.join(stored.select("symbol", "timestamp", "last_update_id"),
                              ["symbol", "timestamp", "last_update_id"], "left_semi")
         _put_batch(landings.depth_rejects(landed), f"{tables}/depth_rejects", batch_id)
