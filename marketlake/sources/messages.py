@@ -37,15 +37,18 @@ def publish_candles(candles: DataFrame) -> DataFrame:
 
 
 def _levels_text(side: str):
-    return F.transform(side, lambda lv: F.struct(fixed_text(lv["price"], 8).alias("price"),
-                                                 fixed_text(lv["quantity"], 8).alias("quantity")))
+    # named_struct keeps the field names inside the lambda, where aliases are not kept
+    return F.transform(side, lambda lv: F.named_struct(
+        F.lit("price"), fixed_text(lv["price"], 8), F.lit("quantity"), fixed_text(lv["quantity"], 8)))
 
 
 def publish_books(books: DataFrame) -> DataFrame:
     """Each snapshot as a JSON message on its symbol's channel and on the
     all-symbols channel; levels as {price, quantity} text, in stored order."""
-    value = F.to_json(F.struct("symbol", "timestamp", "last_update_id",
-                               _levels_text("bids").alias("bids"), _levels_text("asks").alias("asks")))
+    value = F.to_json(F.named_struct(
+        F.lit("symbol"), F.col("symbol"), F.lit("timestamp"), F.col("timestamp"),
+        F.lit("last_update_id"), F.col("last_update_id"),
+        F.lit("bids"), _levels_text("bids"), F.lit("asks"), _levels_text("asks")))
     return _on_both_channels(books, "orderbook", value)
 
 
