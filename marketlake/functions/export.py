@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 from marketlake.functions.codes import public_type_name
 from marketlake.functions.decimals import fixed_text, plain_decimal_text
 from marketlake.functions.times import iso_text
+from marketlake.schemas import ORDER_COLUMNS as ORDERS_ALL
 
 ORDER_AMOUNTS = ["amount_in", "target_price", "min_amount_out", "amount_out"]
+# Fields of an order in the list responses (the detail response has all 19).
+ORDER_LIST_FIELDS = ["id", "user_address", "token_in", "token_out", "amount_in", "target_price", "min_amount_out",
+                     "order_type", "is_long", "status", "created_at", "executed_at"]
 ORDER_TIMES = ["created_at", "updated_at", "executed_at"]
 
 
@@ -31,9 +35,14 @@ def export_candles(candles: DataFrame) -> DataFrame:
         eight("taker_buy_quote_volume").alias("taker_buy_quote_volume"))
 
 
-def export_orders(orders: DataFrame) -> DataFrame:
-    """The 19-field public detail shape: plain amount text without trailing
-    zeros, public order type names, ISO times; NULL stays NULL."""
+def export_orders(orders: DataFrame, detail: bool = True) -> DataFrame:
+    """Orders in their public text shape: plain amount text without trailing
+    zeros, public order type names, ISO times; NULL stays NULL. ``detail``
+    gives all 19 fields, otherwise the 12 fields of list responses (extra
+    columns such as a page's rank are kept after them)."""
+    if not detail:
+        extra = [c for c in orders.columns if c not in ORDERS_ALL]
+        orders = orders.select(*ORDER_LIST_FIELDS, *extra)
     cols = []
     for c in orders.columns:
         if c in ORDER_AMOUNTS:

@@ -113,3 +113,9 @@ def test_ticker_example_and_edges(spark):
 def test_candle_direction_has_no_neutral(spark):
     bars = minute_bars(spark, "AAA", ms(2025, 1, 1), ["1"]).withColumn("close_price", F.col("open_price"))
     assert ops.candle_direction(bars).first().direction == "up"
+
+
+def test_ticker_of_a_coarser_timeframe(spark):
+    bars = minute_bars(spark, "AAA", ms(2025, 6, 4, 19), ["10", "11", "12", "13", "14", "20"])
+    row = prices.price_change(bars, "5").first()
+    assert (row.previous_price, row.current_price, row.change) == (Decimal("14"), Decimal("20"), Decimal("6"))

@@ -110,3 +110,9 @@ def test_history_keeps_existing_orders_only(spark, small_root):
     for group in by_order.values():
         ordered = sorted(group, key=lambda r: (r.block_number, r.log_index))
         assert [r.position for r in ordered] == list(range(1, len(group) + 1))
+
+
+def test_list_shape_has_twelve_fields(spark):
+    out = export_orders(orders_df(spark, [order(6, "CANCELLED", T, order_type="STOP_LOSS")]), detail=False)
+    assert out.columns == ["id", "user_address", "token_in", "token_out", "amount_in", "target_price",
+                           "min_amount_out", "order_type", "is_long", "status", "created_at", "executed_at"]
