@@ -50,6 +50,15 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm_path)
 
 
+def child_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path`` (none if it is missing)."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(jvm_path) if st.isDirectory()]
+
+
 def read_time_range(spark: SparkSession, path: str, schema: T.StructType, time_col: str,
                     start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Rows with ``start <= time_col < end``; only the day folders of the
