@@ -52,3 +52,20 @@ def test_depth_cut_keeps_order(spark):
     assert [lv.price for lv in row.asks] == [Decimal("104200.72"), Decimal("104200.73"), Decimal("104200.74")]
     with pytest.raises(ValueError):
         ops.book_depth(df, 7)
+
+
+def test_stored_books_match_duckdb(spark, odd_root):
+    import duckdb
+
+    from marketlake.plans import market, sql_statements
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    con.execute(f"CREATE VIEW depth_landings AS SELECT * FROM '{odd_root}/depth_landings.parquet'")
+    want = sorted((r[0], r[1], r[2], tuple((lv["price"], lv["quantity"]) for lv in r[3]),
+                   tuple((lv["price"], lv["quantity"]) for lv in r[4]), r[5])
+                  for r in con.execute(sql_statements.INGESTED_BOOKS).fetchall())
+    got = sorted((r.symbol, r.timestamp, r.last_update_id, tuple((lv.price, lv.quantity) for lv in r.bids),
+                  tuple((lv.price, lv.quantity) for lv in r.asks), r.day)
+                 for r in market.stored_books(spark, odd_root).collect())
+    assert got == want

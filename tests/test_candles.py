@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import candles as ops
 from marketlake.operators import prices
-from marketlake.plans import market, reference_sql
+from marketlake.plans import market, sql_statements
 from marketlake.timeframes import TIMEFRAMES
 
 UTC = dt.timezone.utc
@@ -52,13 +52,13 @@ def _rows(df):
 
 def test_resample_matches_duckdb(spark, small_root):
     got = market.resample_candles(spark, small_root).collect()
-    want = _duck(small_root, reference_sql.RESAMPLED_CANDLES)
+    want = _duck(small_root, sql_statements.RESAMPLED_CANDLES)
     assert _rows(got) == _rows(want)
 
 
 def test_stored_candles_match_duckdb(spark, odd_root):
     got = market.stored_candles(spark, odd_root).collect()
-    want = _duck(odd_root, reference_sql.INGESTED_CANDLES)
+    want = _duck(odd_root, sql_statements.INGESTED_CANDLES)
     assert _rows(got) == _rows(want)
 
 
