@@ -22,3 +22,64 @@ INGESTED_CANDLES = STORED_CANDLES_CTE + "\nSELECT * FROM candles\n"
 RESAMPLED_CANDLES = STORED_CANDLES_CTE + _read("resampled_candles")
 STORED_BOOKS_CTE = _read("stored_books")
 INGESTED_BOOKS = STORED_BOOKS_CTE + "\nSELECT * FROM books\n"
+CURRENT_ORDERS = _read("current_orders")
+
+# Reports over the stored candles.
+LISTED_SYMBOLS = STORED_CANDLES_CTE + "\nSELECT DISTINCT symbol FROM candles ORDER BY symbol\n"
+CANDLE_COVERAGE = STORED_CANDLES_CTE + """
+SELECT symbol, count(*) AS bars, min(timestamp) AS first_timestamp, max(timestamp) AS last_timestamp
+FROM candles GROUP BY symbol
+"""
+
+# Reports over the stored books.
+NEWEST_BOOKS = STORED_BOOKS_CTE + """
+SELECT symbol, timestamp, last_update_id, bids[1:20] AS bids, asks[1:20] AS asks
+FROM books QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY timestamp DESC) = 1
+"""
+BOOKS_FIVE_LEVELS = STORED_BOOKS_CTE + """
+SELECT symbol, timestamp, last_update_id, bids[1:5] AS bids, asks[1:5] AS asks FROM books
+"""
+
+# Recovery progress per 1000 blocks over blocks 48000000-48215999.
+CATCH_UP_PROGRESS = """
+WITH batches AS (
+    SELECT CAST(k AS INTEGER) AS batch, 48000000 + k * 1000 AS first_block,
+           least(48000000 + k * 1000 + 999, 48215999) AS last_block
+    FROM range(0, 216) t(k)
+),
+logs AS (
+    SELECT DISTINCT tx_hash, log_index, block_number FROM order_logs
+    WHERE block_number BETWEEN 48000000 AND 48215999
+)
+SELECT b.batch, CAST(b.first_block AS BIGINT) AS first_block, CAST(b.last_block AS BIGINT) AS last_block,
+       CAST(count(l.tx_hash) AS BIGINT) AS events,
+       CAST(b.last_block - 48000000 + 1 AS BIGINT) AS blocks_done,
+       (b.last_block - 48000000 + 1) / 216000.0 * 100.0 AS percent_done
+FROM batches b LEFT JOIN logs l ON l.block_number BETWEEN b.first_block AND b.last_block
+GROUP BY b.batch, b.first_block, b.last_block
+"""
+
+# Reports over the current orders.
+ORDERS_CTE = "WITH orders AS (\n" + CURRENT_ORDERS + "\n)\n"
+ORDER_STATISTICS = ORDERS_CTE + """, main(status) AS (VALUES ('PENDING'), ('EXECUTED'), ('CANCELLED')),
+counts AS (
+    SELECT status, count(*) AS total,
+           count(*) FILTER (WHERE created_at >= TIMESTAMP '2026-03-02 00:00:00') AS last_24h
+    FROM orders GROUP BY status
+)
+SELECT coalesce(c.status, m.status) AS status, CAST(coalesce(c.total, 0) AS BIGINT) AS total,
+       CAST(coalesce(c.last_24h, 0) AS BIGINT) AS last_24h
+FROM counts c FULL JOIN main m ON c.status = m.status
+"""
+ORDER_NULLS = ORDERS_CTE + """
+SELECT column_name, total, non_null, total - non_null AS nulls FROM (
+    SELECT 'executed_at' AS column_name, count(*) AS total, count(executed_at) AS non_null FROM orders
+    UNION ALL SELECT 'is_long', count(*), count(is_long) FROM orders
+    UNION ALL SELECT 'executor_address', count(*), count(executor_address) FROM orders
+    UNION ALL SELECT 'amount_out', count(*), count(amount_out) FROM orders)
+"""
+ORDER_AGE_BY_STATUS = ORDERS_CTE + """
+SELECT status, count(*) AS orders,
+       avg(epoch_us(TIMESTAMP '2026-03-04 00:00:00') - epoch_us(created_at)) / 3600000000.0 AS avg_age_hours
+FROM orders GROUP BY status
+"""
