@@ -83,3 +83,68 @@ SELECT status, count(*) AS orders,
        avg(epoch_us(TIMESTAMP '2026-03-04 00:00:00') - epoch_us(created_at)) / 3600000000.0 AS avg_age_hours
 FROM orders GROUP BY status
 """
+
+# Logs: each (tx_hash, log_index) once.
+SEQUENCED_EVENTS = """
+WITH logs AS (SELECT DISTINCT tx_hash, log_index, args.order_id AS order_id, block_number, event FROM order_logs)
+SELECT tx_hash, log_index, order_id, block_number, event,
+       CAST(row_number() OVER (PARTITION BY order_id ORDER BY block_number, log_index) AS INTEGER) AS seq
+FROM logs
+"""
+UNPROCESSED_EVENTS = """
+WITH logs AS (SELECT DISTINCT tx_hash, log_index, event, block_number, block_time, args.order_id AS order_id
+              FROM order_logs WHERE event IN ('OrderCreated', 'OrderExecuted', 'OrderCancelled', 'OrderModified'))
+SELECT * FROM logs l
+WHERE NOT EXISTS (SELECT 1 FROM processed_events p WHERE p.tx_hash = l.tx_hash AND p.log_index = l.log_index)
+"""
+SCALED_AMOUNTS = """
+WITH logs AS (SELECT DISTINCT tx_hash, log_index, args.amount_in AS amount_in, args.amount_out AS amount_out,
+                     args.new_target_price AS new_target_price, args.new_min_amount_out AS new_min_amount_out
+              FROM order_logs WHERE event IN ('OrderCreated', 'OrderExecuted', 'OrderCancelled', 'OrderModified'))
+SELECT tx_hash, log_index,
+       CASE WHEN regexp_full_match(amount_in, '[0-9]+') AND length(ltrim(amount_in, '0')) <= 36 THEN
+           CAST(CAST(amount_in AS DECIMAL(38,0)) * CAST('0.000000000000000001' AS DECIMAL(38,18)) AS DECIMAL(36,18)) END AS amount_in,
+       CASE WHEN regexp_full_match(amount_out, '[0-9]+') AND length(ltrim(amount_out, '0')) <= 36 THEN
+           CAST(CAST(amount_out AS DECIMAL(38,0)) * CAST('0.000000000000000001' AS DECIMAL(38,18)) AS DECIMAL(36,18)) END AS amount_out,
+       CASE WHEN regexp_full_match(new_target_price, '[0-9]+') AND length(ltrim(new_target_price, '0')) <= 36 THEN
+           CAST(CAST(new_target_price AS DECIMAL(38,0)) * CAST('0.000000000000000001' AS DECIMAL(38,18)) AS DECIMAL(36,18)) END
+           AS new_target_price,
+       CASE WHEN regexp_full_match(new_min_amount_out, '[0-9]+') AND length(ltrim(new_min_amount_out, '0')) <= 36 THEN
+           CAST(CAST(new_min_amount_out AS DECIMAL(38,0)) * CAST('0.000000000000000001' AS DECIMAL(38,18)) AS DECIMAL(36,18)) END
+           AS new_min_amount_out
+FROM logs
+WHERE coalesce(amount_in, amount_out, new_target_price, new_min_amount_out) IS NOT NULL
+"""
+
+# Queues and pages over the current orders.
+PENDING_QUEUE = ORDERS_CTE + """
+SELECT *, CAST(row_number() OVER (ORDER BY created_at, id) AS INTEGER) AS rank
+FROM orders WHERE status = 'PENDING'
+"""
+EXECUTED_FIRST_PAGE = ORDERS_CTE + """
+, ranked AS (
+    SELECT *, CAST(row_number() OVER (ORDER BY created_at DESC, id DESC) AS INTEGER) AS rank,
+           count(*) OVER () AS total
+    FROM orders WHERE status = 'EXECUTED'
+)
+SELECT *, (SELECT count(*) FROM ranked WHERE rank <= 100) < total AS has_more FROM ranked WHERE rank <= 100
+"""
+EXPIRED_ORDERS = ORDERS_CTE + """
+SELECT * REPLACE (
+    CASE WHEN status = 'PENDING' AND created_at < TIMESTAMP '2026-02-08 00:00:00' THEN 'EXPIRED' ELSE status END AS status,
+    CASE WHEN status = 'PENDING' AND created_at < TIMESTAMP '2026-02-08 00:00:00'
+         THEN TIMESTAMP '2026-03-10 00:00:00' ELSE updated_at END AS updated_at)
+FROM orders
+"""
+
+# Bar bodies and book freshness.
+CANDLE_BODIES = STORED_CANDLES_CTE + """
+SELECT symbol, timestamp, close_price - open_price AS change,
+       CASE WHEN close_price - open_price >= 0 THEN 'up' ELSE 'down' END AS direction
+FROM candles
+"""
+BOOK_FRESHNESS = STORED_BOOKS_CTE + """
+SELECT symbol, count(*) AS snapshots, make_timestamp(max(timestamp) // 1000 * 1000000) AS newest,
+       CAST(epoch(TIMESTAMP '2026-03-04 00:00:00') AS BIGINT) - max(timestamp) // 1000 AS seconds_ago
+FROM books GROUP BY symbol
+"""

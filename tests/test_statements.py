@@ -24,8 +24,16 @@ PAIRS = [
     (sql_statements.ORDER_STATISTICS, orders.order_statistics),
     (sql_statements.ORDER_NULLS, orders.null_profile),
     (sql_statements.ORDER_AGE_BY_STATUS, orders.order_age_by_status),
+    (sql_statements.SEQUENCED_EVENTS, orders.sequence_events),
+    (sql_statements.UNPROCESSED_EVENTS, orders.unprocessed_events),
+    (sql_statements.SCALED_AMOUNTS, orders.scale_amounts),
+    (sql_statements.PENDING_QUEUE, orders.pending_queue),
+    (sql_statements.EXECUTED_FIRST_PAGE, orders.orders_page),
+    (sql_statements.EXPIRED_ORDERS, orders.expire_orders),
+    (sql_statements.CANDLE_BODIES, market.candle_direction),
+    (sql_statements.BOOK_FRESHNESS, market.book_freshness),
 ]
-TABLES = ["kline_landings", "depth_landings", "order_logs", "order_details"]
+TABLES = ["kline_landings", "depth_landings", "order_logs", "order_details", "processed_events"]
 
 
 def _norm(v):
