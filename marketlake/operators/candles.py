@@ -21,8 +21,6 @@ from marketlake.timeframes import (
 BAR_VALUES = ["open_price", "high_price", "low_price", "close_price", "volume", "quote_volume",
               "trades", "taker_buy_volume", "taker_buy_quote_volume"]
 SUMMED = ["volume", "quote_volume", "taker_buy_volume", "taker_buy_quote_volume"]
-CANDLE_TABLE_COLUMNS = ["symbol", "timestamp", "open_time", "close_time", *BAR_VALUES, "created_at", "day"]
-ROLLUP_COLUMNS = ["symbol", "timestamp", "open_time", "close_time", *BAR_VALUES]
 
 
 def first_sightings(sightings: DataFrame) -> DataFrame:

@@ -92,14 +92,6 @@ SUBSCRIPTIONS = T.StructType([
     T.StructField("type", T.StringType()),
 ])
 
-CANDLE_VALUE_COLUMNS = [
-    "open_price", "high_price", "low_price", "close_price", "volume", "quote_volume",
-    "trades", "taker_buy_volume", "taker_buy_quote_volume",
-]
-
-# The twelve bar columns of the history shape.
-BAR_COLUMNS = ["timestamp", "open_time", "close_time", *CANDLE_VALUE_COLUMNS]
-
 CANDLES = T.StructType([
     T.StructField("symbol", T.StringType()),
     T.StructField("timestamp", T.LongType()),
@@ -156,9 +148,6 @@ ORDERS = T.StructType([
     T.StructField("execution_tx_hash", T.StringType()),
 ])
 
-AUDIT_COLUMNS = ["order_id", "event_type", "old_status", "new_status", "tx_hash",
-                 "block_number", "log_index", "timestamp", "event_data"]
-
 LEDGER_COLUMNS = ["tx_hash", "log_index", "event_type", "processed_at", "block_number",
                   "reject_reason"]
 

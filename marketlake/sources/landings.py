@@ -97,11 +97,6 @@ def _bar_columns(bar: Column) -> list[Column]:
     ]
 
 
-SIGHTING_COLUMNS = ["symbol", "received_at", "position", "timestamp", "open_time", "close_time",
-                    "open_price", "high_price", "low_price", "close_price", "volume",
-                    "quote_volume", "trades", "taker_buy_volume", "taker_buy_quote_volume"]
-
-
 def read_klines(landings: DataFrame) -> DataFrame:
     """Typed one-minute bar sightings of kline landings.
 
