@@ -33,10 +33,30 @@ CANDLE_OUT = ["symbol", "timestamp", "open_time", "close_time", "open_price", "h
 
 # ---------------------------------------------------------------- candles
 
+def replace_with_revisions(spark: SparkSession, revisions: DataFrame, table_path: str) -> None:
+    """The other load mode: each minute takes its newest revision (most
+    trades, then latest receive time, as ``candles.latest_revisions`` picks
+    them); a stored minute is replaced when the new revision has more trades
+    or the same trades and a later receive time. Only touched slices are
+    rewritten, from a staged copy."""
+    staging = work_dir(spark, "candles-revised")
+    revisions.select(*CANDLES.fieldNames()).write.mode("overwrite").parquet(staging)
+    incoming = spark.read.schema(CANDLES).parquet(staging)
+    if not storage.table_exists(spark, table_path):
+        storage.write_days(incoming, table_path, CANDLE_SORT, mode="append")
+        return
+    stored = storage.read_slices(spark, table_path, CANDLES, storage.touched_days(incoming))
+    order = F.struct("trades", "created_at")
+    both = stored.withColumn("_o", order).unionByName(incoming.withColumn("_o", order))
+    newest = both.groupBy("symbol", "timestamp").agg(F.max_by(F.struct(*CANDLES.fieldNames()), "_o").alias("v"))
+    storage.replace_days(spark, newest.select("v.*"), table_path, CANDLE_SORT)
+
+
 def append_candles(spark: SparkSession, new_candles: DataFrame, table_path: str) -> DataFrame:
     """Append first-sighting candles whose (symbol, timestamp) the table does
-    not hold; stored rows are never changed. Only the day folders of the new
-    rows receive files. Returns the rows appended (as written)."""
+    not hold; stored rows are never changed (first write wins). Only the day
+    folders of the new rows receive files. Returns the rows appended (as
+    written). ``replace_with_revisions`` is the newest-revision mode."""
     staging = work_dir(spark, "candles-new")
     new_candles.select(*CANDLES.fieldNames()).write.mode("overwrite").parquet(staging)
     fresh = spark.read.schema(CANDLES).parquet(staging)

@@ -119,3 +119,9 @@ def test_ticker_of_a_coarser_timeframe(spark):
     bars = minute_bars(spark, "AAA", ms(2025, 6, 4, 19), ["10", "11", "12", "13", "14", "20"])
     row = prices.price_change(bars, "5").first()
     assert (row.previous_price, row.current_price, row.change) == (Decimal("14"), Decimal("20"), Decimal("6"))
+
+
+def test_compat_ticker_compares_latest_period_with_itself(spark):
+    bars = minute_bars(spark, "AAA", ms(2025, 6, 4, 19), ["10", "11", "12", "13", "14", "20"])
+    row = prices.price_change(bars, "5", compat=True).first()
+    assert (row.change, row.trend) == (Decimal(0), "neutral")

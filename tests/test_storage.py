@@ -49,3 +49,25 @@ def test_compaction_keeps_rows(spark, small_root):
     whole = market.stored_candles(spark, small_root)
     back = ingest.compact_timeseries(spark, small_root)
     assert back.exceptAll(whole).count() == 0 and whole.exceptAll(back).count() == 0
+
+
+def test_revision_mode_keeps_newest_revision(spark, small_root):
+    from marketlake.operators import candles as ops
+    sightings = landings.ranked_kline_sightings(market.kline_landings(spark, small_root))
+    table = f"{work_dir(spark, 'test-revised')}/candles"
+    early = sightings.filter(F.col("received_at") < 1_771_113_600_000)
+    late = sightings.filter(F.col("received_at") >= 1_771_113_600_000)
+
+    def newest(s):
+        rev = ops.latest_revisions(s.withColumn("created_at", F.timestamp_millis("received_at")))
+        best = s.groupBy("symbol", "timestamp").agg(F.max_by("received_at", F.struct("trades", "received_at", "position"))
+                                                   .alias("received_at"))
+        return (rev.join(best, ["symbol", "timestamp"])
+                .withColumn("created_at", F.timestamp_millis("received_at"))
+                .withColumn("day", F.to_date("open_time")).drop("received_at"))
+
+    ingest.replace_with_revisions(spark, newest(early), table)
+    ingest.replace_with_revisions(spark, newest(late), table)
+    got = storage.read_days(spark, table, CANDLES).select("symbol", "timestamp", "trades", "volume")
+    want = ops.latest_revisions(sightings).select("symbol", "timestamp", "trades", "volume")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
