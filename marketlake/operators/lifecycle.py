@@ -222,12 +222,53 @@ def fold_orders(created: DataFrame, summary: DataFrame,
     return out.select(*ORDER_COLUMNS)
 
 
-def materialize_orders(logs: DataFrame, details: DataFrame) -> DataFrame:
-    """The whole fold: one current row per existing order (19 columns)."""
+def materialize_orders(logs: DataFrame, details: DataFrame, orders: DataFrame | None = None) -> DataFrame:
+    """The whole fold: one current row per existing order (19 columns).
+
+    With ``orders``, the logs are applied on top of that prior table instead
+    of folding from empty (see ``fold_onto``)."""
     flat = flatten_logs(logs)
+    if orders is not None:
+        return fold_onto(orders, flat, details)
     return fold_orders(creations(flat, details), update_summary(flat))
 
 
+def fold_onto(prior: DataFrame, flat_logs: DataFrame, details: DataFrame) -> DataFrame:
+    """New logs applied on top of a prior orders table, as a processor that
+    handles them after the rows were written does: for an order already in
+    the table, the last new execution or cancellation sets the status, the
+    last new execution the execution fields, the last new modification the
+    prices, and the last new modification or cancellation ``updated_at``,
+    whatever the prior row holds; a repeated creation changes nothing. Orders
+    created by the new logs are folded as ``fold_orders`` does. Logs of ids
+    that exist nowhere change nothing."""
+    summary = update_summary(flat_logs)
+    known = prior.select(F.col("id").alias("order_id"))
+    fresh = fold_orders(creations(flat_logs, details).join(known, "order_id", "left_anti"), summary)
+    joined = prior.join(summary, prior["id"] == summary["order_id"], "left")
+    exe, can, mod = (F.col(f"{n}.seq").isNotNull() for n in ("last_exec", "last_cancel", "last_mod"))
+    exec_wins = exe & (~can | (F.col("last_exec.seq") > F.col("last_cancel.seq")))
+    cancel_last = can & (~mod | (F.col("last_cancel.seq") > F.col("last_mod.seq")))
+
+    def new_or_old(flag: Column, value: Column, name: str) -> Column:
+        return F.when(flag, value).otherwise(F.col(name)).alias(name)
+
+    updated = joined.select(
+        "id", "user_address", "token_in", "token_out", "amount_in",
+        new_or_old(mod, scale_base_units("last_mod.new_target_price"), "target_price"),
+        new_or_old(mod, scale_base_units("last_mod.new_min_amount_out"), "min_amount_out"),
+        "order_type", "is_long",
+        F.when(exec_wins, F.lit("EXECUTED")).when(can, F.lit("CANCELLED")).otherwise(F.col("status")).alias("status"),
+        "self_executable", "created_at",
+        F.when(cancel_last, F.col("last_cancel.block_time")).when(mod, F.col("last_mod.block_time"))
+        .otherwise(F.col("updated_at")).alias("updated_at"),
+        new_or_old(exe, F.col("last_exec.block_time"), "executed_at"), "tx_hash", "block_number",
+        new_or_old(exe, F.col("last_exec.executor"), "executor_address"),
+        new_or_old(exe, scale_base_units("last_exec.amount_out"), "amount_out"),
+        new_or_old(exe, F.col("last_exec.tx_hash"), "execution_tx_hash"))
+    return updated.select(*ORDER_COLUMNS).unionByName(fresh)
+
+
 def expire_orders(orders: DataFrame, as_of: dt.datetime, days: int = 30) -> DataFrame:
     """PENDING orders created strictly before ``as_of - days`` become EXPIRED
     with ``updated_at = as_of``; nothing else changes and no audit row is

@@ -149,3 +149,21 @@ def test_fold_ignores_row_order_and_repeats(spark, small_root):
     shuffled = logs.unionByName(logs.sample(fraction=0.3, seed=random.Random(7).randint(0, 99))).repartition(5)
     assert base.exceptAll(lc.materialize_orders(shuffled, details)).count() == 0
     assert lc.materialize_orders(shuffled, details).count() == base.count()
+
+
+def test_fold_onto_prior_table_applies_late_logs_on_top(spark):
+    details = [(5, "1000", "2000", 0, True, 1_770_000_000, False), (6, "1", "1", 2, False, 1_770_000_000, True)]
+    first = [_log("OrderCreated", 10, 0, 5, user="0xA", token_in="0xT", token_out="0xU", amount_in="1"),
+             _log("OrderExecuted", 30, 0, 5, executor="0xE", amount_out="7")]
+    late = [_log("OrderCancelled", 20, 0, 5),                       # missed earlier, applied on top
+            _log("OrderCreated", 40, 0, 6, user="0xB", token_in="0xT", token_out="0xU", amount_in="2"),
+            _log("OrderModified", 39, 0, 6, new_target_price="5", new_min_amount_out="5")]  # before its creation
+    details_df = spark.createDataFrame(details, DETAILS_SCHEMA)
+    prior = lc.materialize_orders(spark.createDataFrame(first, ORDER_LOGS), details_df)
+    after = {r.id: r for r in lc.materialize_orders(spark.createDataFrame(late, ORDER_LOGS), details_df,
+                                                    orders=prior).collect()}
+    assert after[5].status == "CANCELLED" and after[5].executor_address == "0xE"
+    assert after[5].updated_at == dt.datetime(2026, 2, 2) + dt.timedelta(seconds=12 * 20)
+    assert after[6].status == "PENDING" and format(after[6].target_price, "f") == "0.000000000000000001"
+    whole = {r.id: r for r in lc.materialize_orders(spark.createDataFrame(first + late, ORDER_LOGS), details_df).collect()}
+    assert whole[5].status == "EXECUTED"  # a rebuild from empty orders by chain position instead
