@@ -20,6 +20,7 @@ from marketlake.plans.processing import commit_batch
 from marketlake.schemas import BOOKS, CANDLES, COLLECTOR_STATE
 from marketlake.session import work_dir
 from marketlake.sources import landings, messages
+from marketlake.streaming.sources import state_partitions
 
 UTC = dt.timezone.utc
 # The candles table of the continuous load keeps the sighting's place in
@@ -146,7 +147,8 @@ def start_market_ingest(kline_stream: DataFrame, depth_stream: DataFrame, tables
                                  ("depth", depth_stream, depth_batch_writer(tables))):
         w = stream.writeStream.foreachBatch(writer).option("checkpointLocation", f"{checkpoints}/{name}")
         w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "5 seconds")
-        queries.append(w.start())
+        with state_partitions(stream.sparkSession):
+            queries.append(w.start())
     return queries
 
 
@@ -168,4 +170,5 @@ def start_order_stream(log_stream: DataFrame, details: DataFrame, store: str, ch
                        available_now: bool = True, processing_time: str | None = None):
     w = log_stream.writeStream.foreachBatch(order_batch_writer(store, details)).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "5 seconds")
-    return w.start()
+    with state_partitions(log_stream.sparkSession):
+        return w.start()
