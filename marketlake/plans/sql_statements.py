@@ -148,3 +148,22 @@ SELECT symbol, count(*) AS snapshots, make_timestamp(max(timestamp) // 1000 * 10
        CAST(epoch(TIMESTAMP '2026-03-04 00:00:00') AS BIGINT) - max(timestamp) // 1000 AS seconds_ago
 FROM books GROUP BY symbol
 """
+
+# One symbol's minutes from 2026-02-17, one order by id, and a block range of logs.
+KOVRUSDT_MINUTES = STORED_CANDLES_CTE + """
+SELECT timestamp, open_time, close_time, open_price, high_price, low_price, close_price, volume, quote_volume,
+       trades, taker_buy_volume, taker_buy_quote_volume
+FROM candles WHERE symbol = 'KOVRUSDT' AND open_time >= TIMESTAMP '2026-02-17 00:00:00'
+"""
+ORDER_ZERO = ORDERS_CTE + "SELECT * FROM orders WHERE id = 0\n"
+LOGS_IN_BLOCK_RANGE = """
+SELECT CASE event WHEN 'OrderCreated' THEN 'CREATED' WHEN 'OrderExecuted' THEN 'EXECUTED'
+                  WHEN 'OrderCancelled' THEN 'CANCELLED' ELSE 'MODIFIED' END AS event_type,
+       block_number, log_index, tx_hash, block_time, args.order_id AS order_id, args."user" AS "user",
+       args.token_in AS token_in, args.token_out AS token_out, args.amount_in AS amount_in,
+       args.executor AS executor, args.amount_out AS amount_out, args.new_target_price AS new_target_price,
+       args.new_min_amount_out AS new_min_amount_out
+FROM order_logs
+WHERE block_number BETWEEN 48100000 AND 48150000
+  AND event IN ('OrderCreated', 'OrderExecuted', 'OrderCancelled', 'OrderModified')
+"""

@@ -32,6 +32,9 @@ PAIRS = [
     (sql_statements.EXPIRED_ORDERS, orders.expire_orders),
     (sql_statements.CANDLE_BODIES, market.candle_direction),
     (sql_statements.BOOK_FRESHNESS, market.book_freshness),
+    (sql_statements.KOVRUSDT_MINUTES, market.minute_candles),
+    (sql_statements.ORDER_ZERO, orders.order_by_id),
+    (sql_statements.LOGS_IN_BLOCK_RANGE, orders.read_order_logs),
 ]
 TABLES = ["kline_landings", "depth_landings", "order_logs", "order_details", "processed_events"]
 
