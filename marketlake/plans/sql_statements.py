@@ -167,3 +167,23 @@ FROM order_logs
 WHERE block_number BETWEEN 48100000 AND 48150000
   AND event IN ('OrderCreated', 'OrderExecuted', 'OrderCancelled', 'OrderModified')
 """
+
+# Epoch times as timestamps with their UTC day: bars in ms, order details in s.
+EVENT_TIMES = STORED_CANDLES_CTE + """
+SELECT 'bar' AS source, symbol AS ref, timestamp AS epoch, make_timestamp(timestamp * 1000) AS event_time,
+       CAST(make_timestamp(timestamp * 1000) AS DATE) AS day
+FROM candles
+UNION ALL
+SELECT 'order', CAST(order_id AS VARCHAR), created_at, make_timestamp(created_at * 1000000),
+       CAST(make_timestamp(created_at * 1000000) AS DATE)
+FROM order_details
+"""
+# Order type code, name, and public name (STOP_LOSS shown as STOP).
+ORDER_TYPE_NAMES = """
+SELECT order_id, order_type,
+       CASE order_type WHEN 0 THEN 'LIMIT' WHEN 1 THEN 'STOP_LOSS' WHEN 2 THEN 'MARKET' WHEN 3 THEN 'CONDITIONAL'
+                       ELSE 'UNKNOWN' END AS type_name,
+       CASE order_type WHEN 0 THEN 'LIMIT' WHEN 1 THEN 'STOP' WHEN 2 THEN 'MARKET' WHEN 3 THEN 'CONDITIONAL'
+                       ELSE 'UNKNOWN' END AS public_name
+FROM order_details
+"""

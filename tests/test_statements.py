@@ -35,6 +35,8 @@ PAIRS = [
     (sql_statements.KOVRUSDT_MINUTES, market.minute_candles),
     (sql_statements.ORDER_ZERO, orders.order_by_id),
     (sql_statements.LOGS_IN_BLOCK_RANGE, orders.read_order_logs),
+    (sql_statements.EVENT_TIMES, market.with_event_times),
+    (sql_statements.ORDER_TYPE_NAMES, orders.normalize_order_types),
 ]
 TABLES = ["kline_landings", "depth_landings", "order_logs", "order_details", "processed_events"]
 
