@@ -187,3 +187,20 @@ SELECT order_id, order_type,
                        ELSE 'UNKNOWN' END AS public_name
 FROM order_details
 """
+
+# Logs a restarting processor reads: after its cursor, up to the newest block.
+RESUMED_LOGS = """
+WITH head AS (SELECT max(block_number) AS b FROM order_logs),
+saved AS (SELECT last_processed_block AS block, status FROM system_state
+          WHERE component_name = 'order_event_processor'),
+cursor AS (
+    SELECT coalesce(
+        (SELECT CASE WHEN status IN ('RECOVERY', 'RESET') THEN block ELSE least(block, (SELECT b FROM head)) END
+         FROM saved),
+        greatest(1, (SELECT b FROM head) - 200)) AS c
+)
+SELECT event, block_number, log_index, tx_hash, block_time, args.order_id AS order_id
+FROM order_logs
+WHERE event IN ('OrderCreated', 'OrderExecuted', 'OrderCancelled', 'OrderModified')
+  AND block_number > (SELECT c FROM cursor) AND block_number <= (SELECT b FROM head)
+"""

@@ -37,8 +37,9 @@ PAIRS = [
     (sql_statements.LOGS_IN_BLOCK_RANGE, orders.read_order_logs),
     (sql_statements.EVENT_TIMES, market.with_event_times),
     (sql_statements.ORDER_TYPE_NAMES, orders.normalize_order_types),
+    (sql_statements.RESUMED_LOGS, processing.resume_logs),
 ]
-TABLES = ["kline_landings", "depth_landings", "order_logs", "order_details", "processed_events"]
+TABLES = ["kline_landings", "depth_landings", "order_logs", "order_details", "processed_events", "system_state"]
 
 
 def _norm(v):
