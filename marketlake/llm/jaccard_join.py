@@ -206,6 +206,19 @@ def _set_links(texts: DataFrame, sizes: DataFrame, size: int, percent: int) -> D
     return first.union(_verified(across, sets, percent))
 
 
+def _with_component(docs: DataFrame, shingle_words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Every row as doc_id, text_key, n_shingles, set_key, and the component of
+    each set_key that is not of an empty set."""
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    sizes = written(texts.mapInArrow(_sizes(shingle_words), "doc_id long, text_key long, n_shingles long, set_key long"), "sizes")
+    full = sizes.where("n_shingles > 0")
+    links = _set_links(texts.select("text", "text_key"), full, shingle_words, percent)
+    classes = (full.groupBy("set_key").agg(F.min("doc_id").alias("low"))
+               .join(connected_components(links), F.col("set_key") == F.col("node"), "left")
+               .select("set_key", "low", F.coalesce("component", "set_key").alias("component")))
+    return sizes, classes
+
+
 def jaccard_classes(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id,
     text; other columns are ignored).
@@ -217,19 +230,25 @@ def jaccard_classes(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     is linked with nothing. Rows that repeat a doc_id are compared one by one;
     a row without a doc_id can link others, and has no component_id unless it
     is linked with a row that has one."""
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    sizes = written(texts.mapInArrow(_sizes(shingle_words), "doc_id long, text_key long, n_shingles long, set_key long"), "sizes")
-    full = sizes.where("n_shingles > 0")
-    links = _set_links(texts.select("text", "text_key"), full, shingle_words, percent)
-    classes = (full.groupBy("set_key").agg(F.min("doc_id").alias("low"))
-               .join(connected_components(links), F.col("set_key") == F.col("node"), "left")
-               .select("set_key", "low", F.coalesce("component", "set_key").alias("component")))
+    sizes, classes = _with_component(docs, shingle_words, percent)
     names = classes.groupBy("component").agg(F.min("low").alias("component_id"))
     named = classes.join(names, "component").select("set_key", "component_id")
-    return (full.join(named, "set_key").select("doc_id", "n_shingles", "component_id")
+    return (sizes.where("n_shingles > 0").join(named, "set_key").select("doc_id", "n_shingles", "component_id")
             .union(sizes.where("n_shingles = 0").select("doc_id", "n_shingles", "doc_id")))
 
 
+def one_of_each_class(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs``, all columns, with one document of each group that
+    links connect: the one with the smallest doc_id. Blank texts are linked
+    with nothing and stay. Rows that agree in doc_id and text count once."""
+    sizes, classes = _with_component(docs, shingle_words, percent)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+    kept = (sizes.join(classes.select("set_key", "component"), "set_key").groupBy("component").agg(F.min(row).alias("row"))
+            .select("row._id", "row._key").union(sizes.where("n_shingles = 0").select("doc_id", "text_key").distinct()))
+    found = docs.join(kept, (F.xxhash64("text") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id")))
+    return found.dropDuplicates(["_key", "_id"]).select(*docs.columns)
+
+
 def near_copy_classes(spark: SparkSession, root: str) -> DataFrame:
     """Classes of documents whose sets of three-word shingles overlap by 90%."""
     return jaccard_classes(read_table(spark, root, "documents"), shingle_words=3, percent=90)

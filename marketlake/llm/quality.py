@@ -26,7 +26,7 @@ from marketlake.tables import read_table
 
 STRETCH = 16
 # Share of the joint covariance in that of each class.
-SHRINKAGE = 0.1
+SHRINKAGE = 0.02
 
 _BYTE = np.arange(256)
 UPPER = (_BYTE >= ord("A")) & (_BYTE <= ord("Z"))
