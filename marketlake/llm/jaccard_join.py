@@ -25,7 +25,9 @@ taken for equal by chance.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +38,11 @@ from marketlake.llm.components import connected_components
 from marketlake.llm.packed import by_bucket, gathered, runs
 from marketlake.llm.storage import partitions, written
 from marketlake.llm.words import hashed_words, mix, shingle_set, slices, windows
+from marketlake.operators.joins import sized_side
 from marketlake.tables import read_table
 
 BITMAP_WORDS = 8
+LEADING_ROUNDS = 2
 BITMAP = [f"bits{i}" for i in range(BITMAP_WORDS)]
 
 
@@ -57,6 +61,18 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mix(np.array([shingles.sum(dtype=np.uint64) + np.uint64(len(shingles))]))[0].astype(np.int64)) if len(shingles) else 0
 
 
+@lru_cache(maxsize=None)
+def _parts(band: int, percent: int) -> tuple[int, int]:
+    """Number of parts in a band, and by how many it exceeds what linked sets
+    need to agree in one; no parts where only equal sets can link."""
+    needed = int(2 * BANDS[band] * (100 - percent) // (100 + percent)) + 1
+    if needed == 1:
+        return 0, 0
+    empty = needed * math.exp(-(BANDS[band - 1] if band else 1) / needed)
+    spare = int(2 * empty) + 2
+    return needed + spare, spare
+
+
 def tile_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """One key for each part of the set, in the band of its size and, if a
     linked set can be large enough to fall there, in the next band."""
@@ -66,13 +82,16 @@ def tile_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     np.cumsum(mix(shingles), out=sums[1:])
     keys = []
     for band in bands:
-        parts = int(2 * BANDS[band] * (100 - percent) // (100 + percent)) + 1
-        if parts > 1:  # else only equal sets can link
+        parts, spare = _parts(band, percent)
+        if parts:
             step = (1 << 64) // parts + 1
             cuts = np.searchsorted(shingles, np.arange(1, parts, dtype=np.uint64) * np.uint64(step))
             cuts = np.r_[0, cuts, size]
             place = np.arange(parts, dtype=np.uint64) + np.uint64(band << 40)
-            keys.append(mix(sums[cuts[1:]] - sums[cuts[:-1]] + mix(place)))
+            part_keys = mix(sums[cuts[1:]] - sums[cuts[:-1]] + mix(place))
+            filled = np.diff(cuts) > 0
+            # Sets that agree in empty parts only have more than ``spare`` of them.
+            keys.append(part_keys[filled] if parts - filled.sum() <= spare else part_keys)
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
@@ -92,10 +111,12 @@ def _sets_of(batch: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
 def _sizes(size: int) -> Callable:
     def run(batches):
         for batch in slices(batches):
-            sets = [(len(s), set_key(s)) for s in _sets_of(batch, size)]
+            sets = [(len(s), set_key(s), bitmap(s)) for s in _sets_of(batch, size)]
+            bits = np.array([b for _, _, b in sets]).reshape(-1, BITMAP_WORDS)
             yield pa.RecordBatch.from_arrays([
-                batch["doc_id"], batch["text_key"], pa.array([n for n, _ in sets], pa.int64()),
-                pa.array([k for _, k in sets], pa.int64())], ["doc_id", "text_key", "n_shingles", "set_key"])
+                batch["doc_id"], batch["text_key"], pa.array([n for n, _, _ in sets], pa.int64()),
+                pa.array([k for _, k, _ in sets], pa.int64()), *(pa.array(bits[:, i]) for i in range(BITMAP_WORDS))],
+                ["doc_id", "text_key", "n_shingles", "set_key", *BITMAP])
     return run
 
 
@@ -135,15 +156,12 @@ def _tile_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                          ["tile", "member", "leader"])
 
 
-def _signed_sets(size: int) -> Callable:
+def _shingle_arrays(size: int) -> Callable:
     def run(batches):
         for batch in slices(batches):
             sets = list(_sets_of(batch, size))
-            bits = np.array([bitmap(s) for s in sets]).reshape(-1, BITMAP_WORDS)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([set_key(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                 *(pa.array(bits[:, i]) for i in range(BITMAP_WORDS)), pa.array([s.tobytes() for s in sets], pa.binary())],
-                ["set_key", "n_shingles", *BITMAP, "shingles"])
+            yield pa.RecordBatch.from_arrays([pa.array([set_key(s) for s in sets], pa.int64()),
+                                              pa.array([s.tobytes() for s in sets], pa.binary())], ["set_key", "shingles"])
     return run
 
 
@@ -166,12 +184,39 @@ def _may_link(percent: int):
     return bits * (100 + percent) <= (F.col("x.n_shingles") + F.col("y.n_shingles")) * (100 - percent)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of set keys whose shingle arrays overlap enough."""
-    arrays = sets.select("set_key", "shingles")
-    both = (pairs.join(arrays.select(F.col("set_key").alias("a"), F.col("shingles").alias("left")), "a")
+def _verified(pairs: DataFrame, texts: DataFrame, signs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) of set keys that link: first by their bitmaps,
+    then by the shingle arrays of the texts that are left."""
+    near = written(pairs.join(signs.alias("x"), F.col("a") == F.col("x.set_key")).join(signs.alias("y"), F.col("b") == F.col("y.set_key"))
+                   .where(_may_link(percent)).select("a", "b"), "near")
+    wanted = near.select(F.col("a").alias("set_key")).union(near.select("b")).distinct()
+    chosen = sized_side(signs.join(wanted, "set_key").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")))
+    arrays = written(texts.join(chosen, (F.col("text_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+                     .select("text").mapInArrow(_shingle_arrays(size), "set_key long, shingles binary"), "sets")
+    both = (near.join(arrays.select(F.col("set_key").alias("a"), F.col("shingles").alias("left")), "a")
             .join(arrays.select(F.col("set_key").alias("b"), F.col("shingles").alias("right")), "b"))
-    return both.select("a", "b", "left", "right").mapInArrow(_linked(percent), "a long, b long")
+    return written(both.select("a", "b", "left", "right").mapInArrow(_linked(percent), "a long, b long"), "links")
+
+
+def _apart(tiles: DataFrame, links: DataFrame | None) -> DataFrame:
+    """The rows of ``tiles`` (tile, member) in tiles whose members are not all
+    connected yet, with the component of each."""
+    if links is None:
+        return tiles.withColumn("component", F.col("member"))
+    grouped = (tiles.join(connected_components(links), F.col("member") == F.col("node"), "left")
+               .select(*tiles.columns, F.coalesce("component", "member").alias("component")))
+    mixed = grouped.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return written(grouped.join(mixed.select("tile"), "tile", "left_semi"), "apart")
+
+
+def _leading_pairs(apart: DataFrame) -> DataFrame:
+    """Each member with one set of another component: of those that share the
+    most tiles with others in one of its tiles, the one it meets most often."""
+    busy = apart.join(apart.groupBy("member").agg(F.count(F.lit(1)).alias("n_tiles")), "member")
+    leaders = busy.groupBy("tile").agg(F.max(F.struct("n_tiles", "member", "component")).alias("lead"))
+    met = (apart.join(leaders, "tile").where("component != lead.component")
+           .groupBy("member", F.col("lead.member").alias("leader")).agg(F.count(F.lit(1)).alias("n")))
+    return met.groupBy("member").agg(F.max_by("leader", F.struct("n", "leader")).alias("b")).select(F.col("member").alias("a"), "b")
 
 
 def _set_links(texts: DataFrame, sizes: DataFrame, size: int, percent: int) -> DataFrame:
@@ -179,40 +224,31 @@ def _set_links(texts: DataFrame, sizes: DataFrame, size: int, percent: int) -> D
     the others connect already."""
     n = partitions(texts)
     members = written(
-        texts.mapInArrow(_packed_tiles(size, percent, 4 * n), "bucket int, tiles binary, sets binary, counts binary")
-        .repartition(n, "bucket").mapInArrow(_tile_members, "tile long, member long, leader long"), "tiles")
-    met = members.select(F.col("member").alias("set_key")).union(members.select("leader")).distinct()
-    wanted = sizes.join(met, "set_key", "left_semi").groupBy("set_key").agg(F.min("text_key").alias("text_key"))
-    sets = written(texts.join(wanted.select("text_key").distinct(), "text_key", "left_semi").select("text")
-                   .mapInArrow(_signed_sets(size), "set_key long, n_shingles long, "
-                               + "".join(f"{b} long, " for b in BITMAP) + "shingles binary")
-                   .dropDuplicates(["set_key"]), "sets")
-    signs = sets.drop("shingles")
-
-    led = members.select(F.col("member").alias("a"), F.col("leader").alias("b")).distinct()
-    led = (led.join(signs.alias("x"), F.col("a") == F.col("x.set_key")).join(signs.alias("y"), F.col("b") == F.col("y.set_key"))
-           .where(_may_link(percent)).select("a", "b"))
-    first = written(_verified(led, sets, percent), "links")
-
-    groups = connected_components(first)
-    grouped = (members.select("tile", "member").distinct().join(groups, F.col("member") == F.col("node"), "left")
-               .select("tile", "member", F.coalesce("component", "member").alias("component")))
-    mixed = grouped.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = written(grouped.join(mixed.select("tile"), "tile", "left_semi")
-                    .join(signs, F.col("member") == F.col("set_key")).drop("set_key"), "apart")
+        texts.select("text").mapInArrow(_packed_tiles(size, percent, 4 * n), "bucket int, tiles binary, sets binary, counts binary")
+        .repartition(n, "bucket").mapInArrow(_tile_members, "tile long, member long, leader long"), "members")
+    tiles = written(members.select("tile", "member").union(members.select("tile", "leader")).distinct(), "tiles")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "n_shingles", *BITMAP)).alias("first")
+    signs = written(sizes.join(tiles.select(F.col("member").alias("set_key")).distinct(), "set_key", "left_semi")
+                    .groupBy("set_key").agg(first).select("set_key", "first.*"), "signs")
+    links = None
+    for _ in range(LEADING_ROUNDS):
+        found = _verified(_leading_pairs(_apart(tiles, links)), texts, signs, size, percent)
+        links = found if links is None else links.union(found)
+    apart = written(_apart(tiles, links).join(signs, F.col("member") == F.col("set_key")).select("tile", "member", "component", "n_shingles", *BITMAP), "rest")
     x, y = apart.alias("x"), apart.alias("y")
     across = (x.join(y, (F.col("x.tile") == F.col("y.tile")) & (F.col("x.component") < F.col("y.component")) & _may_link(percent))
               .select(F.col("x.member").alias("a"), F.col("y.member").alias("b")).distinct())
-    return first.union(_verified(across, sets, percent))
+    return links.union(_verified(across, texts, signs, size, percent))
 
 
 def _with_component(docs: DataFrame, shingle_words: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """Every row as doc_id, text_key, n_shingles, set_key, and the component of
     each set_key that is not of an empty set."""
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    sizes = written(texts.mapInArrow(_sizes(shingle_words), "doc_id long, text_key long, n_shingles long, set_key long"), "sizes")
+    sizes = written(texts.mapInArrow(_sizes(shingle_words), "doc_id long, text_key long, n_shingles long, set_key long, "
+                                     + ", ".join(f"{b} long" for b in BITMAP)), "sizes")
     full = sizes.where("n_shingles > 0")
-    links = _set_links(texts.select("text", "text_key"), full, shingle_words, percent)
+    links = _set_links(texts, full, shingle_words, percent)
     classes = (full.groupBy("set_key").agg(F.min("doc_id").alias("low"))
                .join(connected_components(links), F.col("set_key") == F.col("node"), "left")
                .select("set_key", "low", F.coalesce("component", "set_key").alias("component")))
