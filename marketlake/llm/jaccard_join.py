@@ -14,8 +14,9 @@ compares all documents of a size, nor all members of a group of copies:
    other, so no link between groups is missed.
 
 Before shingles are compared, a bitmap signature bounds the overlap: every
-shingle flips one of 512 bits, so two sets differ in at least as many shingles
-as their bitmaps do in bits. What passes is settled by intersecting the sorted
+shingle flips one bit, so two sets differ in at least as many shingles as their
+bitmaps do in bits. All sets have 512 bits; pairs that pass are looked at again
+with four bits a shingle. What is left is settled by intersecting the sorted
 shingle arrays.
 
 Sets are known by a 64-bit hash of their content, so equal sets are one from
@@ -101,6 +102,22 @@ def bitmap(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def fine_bitmap(shingles: np.ndarray) -> np.ndarray:
+    """The same with at least four bits for every shingle."""
+    n_bits = 1 << max(9, (4 * len(shingles)).bit_length())
+    return np.packbits((np.bincount((shingles & np.uint64(n_bits - 1)).astype(np.int64), minlength=n_bits) & 1).astype(np.uint8))
+
+
+def differing_bits(x: np.ndarray, y: np.ndarray) -> int:
+    """A lower bound of how many shingles two sets differ in. The longer bitmap
+    is folded to the length of the shorter one."""
+    while len(x) != len(y):
+        if len(x) < len(y):
+            x, y = y, x
+        x = x[:len(x) // 2] ^ x[len(x) // 2:]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def _sets_of(batch: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
     words, firsts = hashed_words(batch["text"], lower=True)
     grams = windows(words, size)
@@ -161,7 +178,21 @@ def _shingle_arrays(size: int) -> Callable:
         for batch in slices(batches):
             sets = list(_sets_of(batch, size))
             yield pa.RecordBatch.from_arrays([pa.array([set_key(s) for s in sets], pa.int64()),
-                                              pa.array([s.tobytes() for s in sets], pa.binary())], ["set_key", "shingles"])
+                                              pa.array([len(s) for s in sets], pa.int64()),
+                                              pa.array([fine_bitmap(s).tobytes() for s in sets], pa.binary()),
+                                              pa.array([s.tobytes() for s in sets], pa.binary())],
+                                             ["set_key", "n_shingles", "bits", "shingles"])
+    return run
+
+
+def _close(percent: int) -> Callable:
+    def run(batches):
+        for batch in batches:
+            keep = []
+            for left, right, size in zip(batch["left"], batch["right"], batch["size"].to_pylist()):
+                bits = differing_bits(*(np.frombuffer(b.as_buffer(), np.uint8) for b in (left, right)))
+                keep.append(bits * (100 + percent) <= size * (100 - percent))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
     return run
 
 
@@ -185,15 +216,19 @@ def _may_link(percent: int):
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, signs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) of set keys that link: first by their bitmaps,
-    then by the shingle arrays of the texts that are left."""
+    """Those of the pairs (a, b) of set keys that link. Short bitmaps, then
+    long ones, tell most others apart before shingle arrays are moved."""
     near = written(pairs.join(signs.alias("x"), F.col("a") == F.col("x.set_key")).join(signs.alias("y"), F.col("b") == F.col("y.set_key"))
                    .where(_may_link(percent)).select("a", "b"), "near")
     wanted = near.select(F.col("a").alias("set_key")).union(near.select("b")).distinct()
     chosen = sized_side(signs.join(wanted, "set_key").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")))
     arrays = written(texts.join(chosen, (F.col("text_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-                     .select("text").mapInArrow(_shingle_arrays(size), "set_key long, shingles binary"), "sets")
-    both = (near.join(arrays.select(F.col("set_key").alias("a"), F.col("shingles").alias("left")), "a")
+                     .select("text").mapInArrow(_shingle_arrays(size), "set_key long, n_shingles long, bits binary, shingles binary"), "sets")
+    x, y = (arrays.select(F.col("set_key").alias(key), F.col("n_shingles").alias(f"n_{key}"), F.col("bits").alias(side))
+            for key, side in (("a", "left"), ("b", "right")))
+    close = written(near.join(x, "a").join(y, "b").select("a", "b", "left", "right", (F.col("n_a") + F.col("n_b")).alias("size"))
+                    .mapInArrow(_close(percent), "a long, b long"), "close")
+    both = (close.join(arrays.select(F.col("set_key").alias("a"), F.col("shingles").alias("left")), "a")
             .join(arrays.select(F.col("set_key").alias("b"), F.col("shingles").alias("right")), "b"))
     return written(both.select("a", "b", "left", "right").mapInArrow(_linked(percent), "a long, b long"), "links")
 

@@ -1,7 +1,9 @@
 import random
 import re
 
-from marketlake.llm.jaccard_join import jaccard_classes, near_copy_classes
+import numpy as np
+
+from marketlake.llm.jaccard_join import differing_bits, fine_bitmap, jaccard_classes, near_copy_classes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -52,3 +54,12 @@ def test_empty_table(spark):
 def test_corpus_classes_equal_brute_force(spark, small_root):
     rows = [tuple(r) for r in spark.read.parquet(f"{small_root}/documents.parquet").select("doc_id", "text").collect()]
     assert classes(near_copy_classes(spark, small_root)) == by_brute_force(rows, 3, 90)
+
+
+def test_bitmaps_never_exceed_the_difference():
+    rng = np.random.default_rng(1)
+    for size in (1, 60, 700, 5000):
+        x = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+        y = np.unique(np.r_[x[size // 5:], rng.integers(0, 1 << 63, size // 3, dtype=np.uint64)])
+        different = len(np.setxor1d(x, y))
+        assert 0.7 * different <= differing_bits(fine_bitmap(x), fine_bitmap(y)) <= different
