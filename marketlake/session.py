@@ -56,16 +56,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     since a machine-local folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if not root:
-        root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
-            "spark.checkpoint.dir", None)
+    # Setting the folder again would nest a new one in it.
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         if not sc.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a shared folder before running jobs")
         root = tempfile.mkdtemp(prefix="marketlake-")
     sc.setCheckpointDir(root)
-    return root.rstrip("/")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
