@@ -11,7 +11,8 @@ compares all documents of a size, nor all members of a group of copies:
 2. In each tile every set is compared with the tile's first set only. Links
    found so far make groups.
 3. Members of a tile that are still in different groups are compared with each
-   other, so no link between groups is missed.
+   other, the likeliest pair of two groups first, so no link between groups is
+   missed.
 
 Before shingles are compared, a bitmap signature bounds the overlap: every
 shingle flips one bit, so two sets differ in at least as many shingles as their
@@ -151,7 +152,7 @@ def _packed_tiles(size: int, percent: int, buckets: int) -> Callable:
             for bucket in np.flatnonzero(np.diff(begins)).tolist():
                 own = order[begins[bucket]:begins[bucket + 1]]
                 ids, counts = runs(owners[own])
-                for name, value in zip(rows, (bucket, keys[own].tobytes(), ids.tobytes(), counts.tobytes())):
+                for name, value in zip(rows, (bucket, keys[own].astype(np.uint32).tobytes(), ids.tobytes(), counts.tobytes())):
                     rows[name].append(value)
             yield pa.RecordBatch.from_pydict(rows, pa.schema(
                 [("bucket", pa.int32()), *((n, pa.binary()) for n in ("tiles", "sets", "counts"))]))
@@ -163,7 +164,7 @@ def _tile_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     there. Only the first set of each tile is held, so a tile may have any
     number of members."""
     tiles, leaders = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    for part in gathered(batches, {"tiles": np.uint64, "sets": np.int64, "counts": np.uint32}):
+    for part in gathered(batches, {"tiles": np.uint32, "sets": np.int64, "counts": np.uint32}):
         keys, members = part["tiles"], np.repeat(part["sets"], part["counts"])
         every, firsts = np.unique(np.r_[tiles, keys], return_index=True)
         tiles, leaders = every, np.r_[leaders, members][firsts]
@@ -208,11 +209,14 @@ def _linked(percent: int) -> Callable:
     return run
 
 
+def _bits_apart():
+    return sum(F.bit_count(F.col(f"x.{b}").bitwiseXOR(F.col(f"y.{b}"))) for b in BITMAP)
+
+
 def _may_link(percent: int):
     """The bitmaps allow enough overlap: the sets of rows ``x`` and ``y``
     differ in at least as many shingles as their bitmaps in bits."""
-    bits = sum(F.bit_count(F.col(f"x.{b}").bitwiseXOR(F.col(f"y.{b}"))) for b in BITMAP)
-    return bits * (100 + percent) <= (F.col("x.n_shingles") + F.col("y.n_shingles")) * (100 - percent)
+    return _bits_apart() * (100 + percent) <= (F.col("x.n_shingles") + F.col("y.n_shingles")) * (100 - percent)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, signs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -254,6 +258,16 @@ def _leading_pairs(apart: DataFrame) -> DataFrame:
     return met.groupBy("member").agg(F.max_by("leader", F.struct("n", "leader")).alias("b")).select(F.col("member").alias("a"), "b")
 
 
+def _pairs_across(apart: DataFrame, signs: DataFrame, percent: int) -> DataFrame:
+    """Members (a, b) of the same tile but of different components (low, high)
+    whose bitmaps allow a link, with the number of bits that differ."""
+    signed = written(apart.join(signs, F.col("member") == F.col("set_key")).select("tile", "member", "component", "n_shingles", *BITMAP), "signed")
+    x, y = signed.alias("x"), signed.alias("y")
+    meet = (F.col("x.tile") == F.col("y.tile")) & (F.col("x.component") < F.col("y.component")) & _may_link(percent)
+    return x.join(y, meet).select(F.col("x.member").alias("a"), F.col("y.member").alias("b"), F.col("x.component").alias("low"),
+                                  F.col("y.component").alias("high"), _bits_apart().alias("bits"))
+
+
 def _set_links(texts: DataFrame, sizes: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) between different sets; those left out connect sets that
     the others connect already."""
@@ -269,11 +283,12 @@ def _set_links(texts: DataFrame, sizes: DataFrame, size: int, percent: int) -> D
     for _ in range(LEADING_ROUNDS):
         found = _verified(_leading_pairs(_apart(tiles, links)), texts, signs, size, percent)
         links = found if links is None else links.union(found)
-    apart = written(_apart(tiles, links).join(signs, F.col("member") == F.col("set_key")).select("tile", "member", "component", "n_shingles", *BITMAP), "rest")
-    x, y = apart.alias("x"), apart.alias("y")
-    across = (x.join(y, (F.col("x.tile") == F.col("y.tile")) & (F.col("x.component") < F.col("y.component")) & _may_link(percent))
-              .select(F.col("x.member").alias("a"), F.col("y.member").alias("b")).distinct())
-    return links.union(_verified(across, texts, signs, size, percent))
+    for last in (False, True):
+        pairs = _pairs_across(_apart(tiles, links), signs, percent)
+        if not last:  # one pair joins two components as well as many do
+            pairs = pairs.groupBy("low", "high").agg(F.min(F.struct("bits", "a", "b")).alias("pair")).select("pair.a", "pair.b")
+        links = links.union(_verified(pairs.select("a", "b").distinct(), texts, signs, size, percent))
+    return links
 
 
 def _with_component(docs: DataFrame, shingle_words: int, percent: int) -> tuple[DataFrame, DataFrame]:

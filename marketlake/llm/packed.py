@@ -35,13 +35,16 @@ def runs(owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def gathered(batches: Iterator[pa.RecordBatch], types: dict[str, type]) -> Iterator[dict[str, np.ndarray]]:
     """Joined arrays of many packed rows, ``GATHER`` values of the first
-    column or a little more at a time."""
+    column or a little more at a time. 32-bit values in the first column are
+    the lower halves of hashes, and get the bucket as their upper half."""
     held: dict[str, list] = {name: [] for name in types}
     first, size = next(iter(types)), 0
     for batch in batches:
         for row in range(batch.num_rows):
             for name, kind in types.items():
                 held[name].append(np.frombuffer(batch[name][row].as_buffer(), kind))
+            if types[first] is np.uint32:
+                held[first][-1] = held[first][-1] | np.uint64(batch["bucket"][row].as_py() << 32)
             size += len(held[first][-1])
             if size >= GATHER:
                 yield {name: np.concatenate(parts) for name, parts in held.items()}
