@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from marketlake.functions.decimals import parse_price, price_or_zero
 from marketlake.schemas import LEVELS, PRICE
 
-# A JSON number right after '[', ',' or ':' and right before ',', ']' or '}'.
-_BARE_NUMBER = r"(?<=[\[,:])\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*(?=[,\]}])"
+# A JSON string, which stays as it is, or a number outside of one.
+_STRING_OR_NUMBER = r'("(?:[^"\\]|\\.)*+")|(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
+# Marks where quotes belong; JSON text holds no raw control characters.
+_MARK = "\u0001"
 _INTEGER_TEXT = r"^-?[0-9]+$"
 
 # Positions of a kline bar array.
@@ -32,7 +34,8 @@ EXPONENT_AUDIT_POSITIONS = (VOLUME, QUOTE_VOLUME, TAKER_BASE, TAKER_QUOTE)
 
 
 def quote_bare_numbers(text: Column) -> Column:
-    return F.regexp_replace(text, _BARE_NUMBER, '"$1"')
+    marked = F.regexp_replace(text, _STRING_OR_NUMBER, f"$1{_MARK}$2{_MARK}")
+    return F.replace(F.replace(marked, F.lit(_MARK * 2), F.lit("")), F.lit(_MARK), F.lit('"'))
 
 
 def normalize_symbol(col: Column | str) -> Column:

@@ -8,6 +8,9 @@ from __future__ import annotations
 import json
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from marketlake.sources.landings import kline_cells, quote_bare_numbers
 from marketlake.functions.decimals import price_or_zero, repair_exponent_text
 from marketlake.sources import landings
 
@@ -93,3 +96,15 @@ def test_depth_snapshots_and_rejects(spark):
     assert snaps[2].asks == [] and snaps[7].bids[0].quantity == Decimal("0.005")
     reasons = {r.received_at: r.reason for r in landings.depth_rejects(df).collect()}
     assert reasons == {3: "bad_level", 4: "no_update_id", 5: "bad_json", 6: "bad_level"}
+
+
+def test_numbers_inside_text_cells_cost_only_their_cell(spark):
+    good = '[1769990400000,"1.5","2","1","1.25","10",1769990459999,"12",3,"4","5","0"]'
+    grouped = '[1769990460000,"1.5","2","1","1.25","1,234,567",1769990519999,"12",3,"4","5","0"]'
+    df = spark.createDataFrame([("A", 1, f"[{good},{grouped}]")], "symbol string, received_at long, payload string")
+    bars = [r.bar for r in kline_cells(df).orderBy("position").collect()]
+    assert [b[5] for b in bars] == ["10", "1,234,567"]
+    assert [b[0] for b in bars] == ["1769990400000", "1769990460000"]
+    text = r'{"a\"1,2,": [0.00012459, -1e5], "b": "x:3,"}'
+    quoted = spark.range(1).select(quote_bare_numbers(F.lit(text)).alias("t")).first().t
+    assert quoted == r'{"a\"1,2,": ["0.00012459", "-1e5"], "b": "x:3,"}'
