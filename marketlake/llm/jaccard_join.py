@@ -258,6 +258,12 @@ def _leading_pairs(apart: DataFrame) -> DataFrame:
     return met.groupBy("member").agg(F.max_by("leader", F.struct("n", "leader")).alias("b")).select(F.col("member").alias("a"), "b")
 
 
+def _different(tiles: DataFrame) -> DataFrame:
+    """One of all tiles that have the same members; near copies share dozens."""
+    marked = tiles.groupBy("tile").agg(F.bit_xor(F.xxhash64("member")).alias("mark"), F.count(F.lit(1)).alias("n"))
+    return written(tiles.join(marked.groupBy("mark", "n").agg(F.min("tile").alias("tile")).select("tile"), "tile", "left_semi"), "tiles")
+
+
 def _pairs_across(apart: DataFrame, signs: DataFrame, percent: int) -> DataFrame:
     """Members (a, b) of the same tile but of different components (low, high)
     whose bitmaps allow a link, with the number of bits that differ."""
@@ -275,7 +281,7 @@ def _set_links(texts: DataFrame, sizes: DataFrame, size: int, percent: int) -> D
     members = written(
         texts.select("text").mapInArrow(_packed_tiles(size, percent, 4 * n), "bucket int, tiles binary, sets binary, counts binary")
         .repartition(n, "bucket").mapInArrow(_tile_members, "tile long, member long, leader long"), "members")
-    tiles = written(members.select("tile", "member").union(members.select("tile", "leader")).distinct(), "tiles")
+    tiles = _different(written(members.select("tile", "member").union(members.select("tile", "leader")).distinct(), "met"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "n_shingles", *BITMAP)).alias("first")
     signs = written(sizes.join(tiles.select(F.col("member").alias("set_key")).distinct(), "set_key", "left_semi")
                     .groupBy("set_key").agg(first).select("set_key", "first.*"), "signs")
