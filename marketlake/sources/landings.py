@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.decimals import parse_price, price_or_zero
+from marketlake.operators.joins import sized_side
 from marketlake.schemas import LEVELS, PRICE
 
 # A JSON string, which stays as it is, or a number outside of one.
@@ -117,14 +118,20 @@ def ranked_kline_sightings(landings: DataFrame) -> DataFrame:
     """``read_klines`` plus ``payload_rank``: the rank of the landing's payload
     text, by bytes, among landings of the same symbol and receive time.
 
-    The rank is the last tie-break between sightings of one minute; it is
-    computed on the landings (one row per response) so that the payload
-    text never travels with the exploded bars.
+    The rank is the last tie-break between sightings of one minute. Only
+    payloads that share symbol and receive time with a different one are
+    sorted; digests find them, so no other payload is shuffled.
     """
-    ranked = landings.select(
-        normalize_symbol("symbol").alias("symbol"), "received_at", "payload",
-        F.dense_rank().over(Window.partitionBy(normalize_symbol("symbol"), "received_at")
-                            .orderBy("payload")).alias("payload_rank"))
+    keys = ["symbol", "received_at"]
+    digest = F.sha2("payload", 256)
+    landed = landings.select(normalize_symbol("symbol").alias("symbol"), "received_at", "payload")
+    tied = sized_side(landed.groupBy(*keys).agg(F.min(digest).alias("low"), F.max(digest).alias("high"))
+                      .filter("low < high").select(*keys))
+    by_text = F.dense_rank().over(Window.partitionBy(*keys).orderBy("payload"))
+    ranks = sized_side(landed.join(tied, keys, "left_semi")
+                       .select(*keys, digest.alias("digest"), by_text.alias("place")).distinct())
+    ranked = (landed.withColumn("digest", digest).join(ranks, [*keys, "digest"], "left")
+              .select(*keys, "payload", F.coalesce("place", F.lit(1)).alias("payload_rank")))
     parsed = ranked.select(
         "symbol", "received_at", "payload_rank",
         F.from_json(quote_bare_numbers(F.col("payload")), "array<array<string>>").alias("bars"))
