@@ -78,7 +78,7 @@ def normalized_subscriptions(subscriptions: DataFrame) -> DataFrame:
     """Distinct subscriptions with defaults applied: symbol 'all' (others
     upper-cased), timeframe '1', type 'candles'; invalid timeframes dropped."""
     symbol = F.coalesce(F.col("symbol"), F.lit(ALL))
-    symbol = F.when(symbol == ALL, symbol).otherwise(F.upper(F.trim(symbol)))
+    symbol = F.when(symbol == ALL, symbol).otherwise(F.upper(symbol))
     timeframe = F.coalesce(F.col("timeframe"), F.lit("1"))
     kind = F.coalesce(F.col("type"), F.lit("candles"))
     subs = subscriptions.select("client_id", symbol.alias("symbol"), timeframe.alias("timeframe"),
