@@ -67,3 +67,21 @@ def plain_decimal_text(value: Column | str) -> Column:
 def fixed_text(value: Column | str, places: int) -> Column:
     """Decimal rounded half-even to ``places`` and shown with exactly that many."""
     return F.bround(_col(value), places).cast(f"decimal(38,{places})").cast("string")
+
+
+def percent_of(part: Column, base: Column) -> Column:
+    """``part / base * 100`` of two decimals with 8 places, rounded half-even
+    to 8 places; NULL when ``base`` is 0.
+
+    Decimal division rounds to fewer digits than an exact half needs, so the
+    last digit is settled by comparing the remainder with half of ``base``."""
+    whole = "decimal(38,0)"
+    top = (part * F.lit(10 ** 18).cast("decimal(19,0)")).cast(whole)
+    bottom = F.when(base != 0, (base * F.lit(10 ** 8)).cast("decimal(20,0)"))
+    rest = top % bottom
+    cut = ((top - rest) / bottom).cast(whole)
+    twice = F.abs(rest) * 2
+    up = (twice > F.abs(bottom)) | ((twice == F.abs(bottom)) & (cut % 2 != 0))
+    away = F.when((top < 0) == (bottom < 0), F.lit(1)).otherwise(F.lit(-1))
+    rounded = (cut + F.when(up, away).otherwise(F.lit(0))).cast(whole)
+    return F.concat(rounded.cast("string"), F.lit("E-8")).cast("decimal(30,8)")

@@ -11,22 +11,36 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.functions.decimals import percent_of
+
 SUPPORTED_LEVELS = (5, 10, 20)
 DEFAULT_LEVELS = 20
 
 
-def latest_per_key(snapshots: DataFrame) -> DataFrame:
+def latest_per_key(snapshots: DataFrame, keep_payload: bool = False) -> DataFrame:
     """The stored book table: one snapshot per (symbol, timestamp).
 
     The snapshot with the greatest ``last_update_id`` wins, then the one whose
     payload text sorts last by bytes; identical landings count once. ``day``
-    is the UTC date of the receive time, the partition column.
+    is the UTC date of the receive time, the partition column. A table that
+    later snapshots are merged into also needs the ``payload``.
     """
     order = F.struct("last_update_id", "payload")
-    value = F.struct("last_update_id", "bids", "asks")
+    value = F.struct("last_update_id", "bids", "asks", *(["payload"] if keep_payload else []))
     kept = snapshots.groupBy("symbol", "timestamp").agg(F.max_by(value, order).alias("v"))
-    return kept.select("symbol", "timestamp", "v.last_update_id", "v.bids", "v.asks",
-                       F.to_date(F.timestamp_millis("timestamp")).alias("day"))
+    return kept.select("symbol", "timestamp", "v.*", F.to_date(F.timestamp_millis("timestamp")).alias("day"))
+
+
+def newest_snapshots(snapshots: DataFrame, levels: int = DEFAULT_LEVELS) -> DataFrame:
+    """Per symbol the snapshot with the greatest receive time (then update id,
+    then payload text), cut to ``levels``. One aggregation straight from the
+    parsed landings: each task sends one snapshot per symbol."""
+    n = _check_levels(levels)
+    newest = snapshots.groupBy("symbol").agg(F.max_by(
+        F.struct("timestamp", "last_update_id", "bids", "asks"),
+        F.struct("timestamp", "last_update_id", "payload")).alias("v"))
+    return newest.select("symbol", "v.timestamp", "v.last_update_id",
+                         F.slice("v.bids", 1, n).alias("bids"), F.slice("v.asks", 1, n).alias("asks"))
 
 
 def _check_levels(levels: int) -> int:
@@ -52,9 +66,8 @@ def best_prices(books: DataFrame) -> DataFrame:
     bid = F.get("bids", 0).getField("price")
     ask = F.get("asks", 0).getField("price")
     spread = ask - bid
-    pct = F.when(bid != 0, F.bround(spread * F.lit(100) / bid, 8)).cast("decimal(30,8)")
     return books.select("*", bid.alias("best_bid"), ask.alias("best_ask"),
-                        spread.alias("spread"), pct.alias("spread_percent"))
+                        spread.alias("spread"), percent_of(spread, bid).alias("spread_percent"))
 
 
 def book_spread(books: DataFrame) -> DataFrame:

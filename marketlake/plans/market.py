@@ -168,7 +168,7 @@ def export_prices(spark: SparkSession, root: str) -> DataFrame:
 
 def market_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Per symbol price change beside the newest book's spread."""
-    return price_ops.market_snapshot(stored_candles(spark, root), stored_books(spark, root))
+    return price_ops.market_snapshot(stored_candles(spark, root), latest_book(spark, root))
 
 
 # ---------------------------------------------------------------- books
@@ -189,8 +189,8 @@ def book_ladder(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_book(spark: SparkSession, root: str) -> DataFrame:
-    """Newest stored snapshot per symbol, 20 levels a side."""
-    return book_ops.latest_book(stored_books(spark, root))
+    """Newest snapshot per symbol, 20 levels a side."""
+    return book_ops.newest_snapshots(landings.depth_snapshots(depth_landings(spark, root), keep_payload=True))
 
 
 def book_freshness(spark: SparkSession, root: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:

@@ -3,19 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from marketlake.operators.books import DEFAULT_LEVELS
+from marketlake.operators.books import DEFAULT_LEVELS, newest_snapshots
 from marketlake.sources.landings import depth_snapshots
 
 
 def latest_books(depth_stream: DataFrame, levels: int = DEFAULT_LEVELS) -> DataFrame:
-    """Per symbol the snapshot with the greatest receive time (then update
-    id, then payload text), as an update-mode aggregation: the state is one
-    row per symbol, and a snapshot arriving after a newer one never wins."""
-    snaps = depth_snapshots(depth_stream, keep_payload=True)
-    newest = snaps.groupBy("symbol").agg(F.max_by(
-        F.struct("timestamp", "last_update_id", "bids", "asks"),
-        F.struct("timestamp", "last_update_id", "payload")).alias("v"))
-    return newest.select("symbol", "v.timestamp", "v.last_update_id",
-                         F.slice("v.bids", 1, levels).alias("bids"), F.slice("v.asks", 1, levels).alias("asks"))
+    """The newest snapshot of each symbol as an update-mode aggregation: the
+    state is one row per symbol, and a snapshot arriving after a newer one
+    never wins."""
+    return newest_snapshots(depth_snapshots(depth_stream, keep_payload=True), levels)
