@@ -326,13 +326,17 @@ def unprocessed(logs: DataFrame, ledger: DataFrame) -> DataFrame:
     return logs.join(ledger.select("tx_hash", "log_index"), ["tx_hash", "log_index"], "left_anti")
 
 
+def ledger_additions(flat_logs: DataFrame, details: DataFrame, ledger: DataFrame,
+                     as_of: dt.datetime) -> DataFrame:
+    """One ledger row per distinct log that ``ledger`` lacks, rejects included."""
+    return ledger_rows(checked_logs(unprocessed(distinct_logs(flat_logs), ledger), details), as_of)
+
+
 def event_ledger(flat_logs: DataFrame, details: DataFrame, ledger: DataFrame,
                  as_of: dt.datetime) -> DataFrame:
-    """The prior ledger plus one row per new distinct log, rejects included."""
-    new = unprocessed(distinct_logs(flat_logs), ledger)
-    checked = checked_logs(new, details)
-    return ledger.select("tx_hash", "log_index", "event_type", "processed_at", "block_number",
-                         "reject_reason").unionByName(ledger_rows(checked, as_of))
+    """The prior ledger plus its additions."""
+    new = ledger_additions(flat_logs, details, ledger, as_of)
+    return ledger.select(*new.columns).unionByName(new)
 
 
 def sequence_events(flat_logs: DataFrame) -> DataFrame:

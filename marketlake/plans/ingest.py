@@ -17,8 +17,8 @@ from marketlake.operators import candles as candle_ops
 from marketlake.operators.joins import sized_side
 from marketlake.plans import storage
 from marketlake.plans.market import REPORT_AS_OF, kline_landings, depth_landings, stored_candles
-from marketlake.schemas import BOOKS, CANDLES, COLLECTOR_STATE
-from marketlake.session import work_dir
+from marketlake.schemas import BOOKS, CANDLES, COLLECTOR_STATE, MERGED_BOOKS, SIGHTED_CANDLES
+from marketlake.session import scratch, work_dir
 from marketlake.sources import landings
 from marketlake.tables import read_table
 
@@ -70,14 +70,61 @@ def append_candles(spark: SparkSession, new_candles: DataFrame, table_path: str)
     return fresh
 
 
+def sighted_candles(landed: DataFrame) -> DataFrame:
+    """First sightings of kline landings, with their place in the feed."""
+    sightings = landings.ranked_kline_sightings(landed)
+    value = F.struct("open_time", "close_time", *candle_ops.BAR_VALUES, "received_at", "position")
+    first = sightings.groupBy("symbol", "timestamp").agg(
+        F.min_by(value, F.struct("received_at", "position", "payload_rank")).alias("v"))
+    return (first.select("symbol", "timestamp", "v.*")
+            .withColumns({"created_at": F.timestamp_millis("received_at"), "day": F.to_date("open_time")})
+            .select(*SIGHTED_CANDLES.fieldNames()))
+
+
+def merge_candles(spark: SparkSession, sighted: DataFrame, path: str, folder: str) -> DataFrame:
+    """Merge a load's first sightings into the table at ``path``: one is stored
+    when its key is new, or replaces the stored one when it came earlier
+    (received_at, then position). New keys are appended; slices with
+    replacements are rewritten. Returns the load's sightings, which are kept
+    under ``folder`` with other intermediate tables."""
+    sighted.write.parquet(f"{folder}/sighted")
+    load = spark.read.schema(SIGHTED_CANDLES).parquet(f"{folder}/sighted")
+    if not storage.table_exists(spark, path):
+        storage.write_days(load, path, CANDLE_SORT, mode="append")
+        return load
+    stored = storage.read_slices(spark, path, SIGHTED_CANDLES, storage.touched_days(load))
+    keys = stored.select("symbol", "timestamp", "day", F.struct("received_at", "position").alias("place"))
+    load.join(keys, ["symbol", "timestamp", "day"], "left").write.parquet(f"{folder}/compared")
+    compared = spark.read.parquet(f"{folder}/compared")
+    storage.write_days(compared.filter(F.col("place").isNull()).select(*load.columns), path, CANDLE_SORT, mode="append")
+    earlier = compared.filter(F.struct("received_at", "position") < F.col("place")).select(*load.columns)
+    days = storage.touched_days(earlier)
+    if days:
+        kept = (storage.read_slices(spark, path, SIGHTED_CANDLES, days)
+                .join(earlier.select("symbol", "timestamp"), ["symbol", "timestamp"], "left_anti"))
+        storage.replace_days(spark, kept.unionByName(earlier), path, CANDLE_SORT)
+    return load
+
+
+def add_rejects(rejects: DataFrame, path: str) -> None:
+    """Append quarantined rows, as often as they were landed, that the table
+    does not hold yet; loading the same landings again adds none."""
+    spark = rejects.sparkSession
+    if storage.table_exists(spark, path):
+        rejects = rejects.exceptAll(spark.read.schema(rejects.schema).parquet(path))
+    rejects.write.mode("append").parquet(path)
+
+
 def collector_state_after(state: DataFrame, loaded: DataFrame, is_realtime: bool,
                           as_of: dt.datetime) -> DataFrame:
     """Collector state after a load: per loaded symbol the greatest loaded
     bar time, the load mode and ``as_of``; other symbols keep their row.
-    State symbols are matched after trimming and upper-casing."""
-    latest = loaded.groupBy("symbol").agg(F.max("timestamp").alias("loaded_ts"))
-    keyed = state.withColumn("key", landings.normalize_symbol("symbol"))
-    joined = keyed.join(latest.withColumnRenamed("symbol", "key"), "key", "full")
+    State symbols are matched after trimming and upper-casing; of several
+    spellings of one symbol, the row updated last counts."""
+    latest = loaded.groupBy(F.col("symbol").alias("key")).agg(F.max("timestamp").alias("loaded_ts"))
+    row = F.struct("last_updated", "last_timestamp", "symbol", "is_realtime")
+    known = state.groupBy(landings.normalize_symbol("symbol").alias("key")).agg(F.max(row).alias("row"))
+    joined = known.select("key", "row.*").join(latest, "key", "full")
     was_loaded = F.col("loaded_ts").isNotNull()
     return joined.select(
         F.when(was_loaded, F.col("key")).otherwise(F.col("symbol")).alias("symbol"),
@@ -88,21 +135,37 @@ def collector_state_after(state: DataFrame, loaded: DataFrame, is_realtime: bool
 
 def save_collector_state(spark: SparkSession, state: DataFrame, path: str) -> None:
     """Write the (small) collector state table via a staged copy."""
-    staging = work_dir(spark, "collector-state")
-    state.write.mode("overwrite").parquet(staging)
-    spark.read.schema(COLLECTOR_STATE).parquet(staging).coalesce(1).write.mode("overwrite").parquet(path)
+    with scratch(spark, "collector-state") as staging:
+        state.write.parquet(f"{staging}/state")
+        spark.read.schema(COLLECTOR_STATE).parquet(f"{staging}/state").coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def advance_collector_state(spark: SparkSession, table_root: str, load: DataFrame, state: DataFrame,
+                            is_realtime: bool, as_of: dt.datetime) -> None:
+    """Move ``<table_root>/collector_state``, which starts as ``state``, to the
+    newest stored bar of each symbol in the load. It goes by the table, so it
+    does not matter in which order landings were loaded, or whether an earlier
+    run stopped after storing the bars."""
+    path = f"{table_root}/collector_state"
+    if storage.table_exists(spark, path):
+        state = spark.read.schema(COLLECTOR_STATE).parquet(path)
+    newest = sized_side(load.groupBy("symbol").agg(F.max("day").alias("newest_day")))
+    first_day = newest.agg(F.min("newest_day")).first()[0]
+    stored = (storage.read_days(spark, f"{table_root}/candles", CANDLES).filter(F.col("day") >= F.lit(first_day))
+              .join(newest, "symbol", "left_semi"))
+    save_collector_state(spark, collector_state_after(state, stored, is_realtime, as_of), path)
 
 
 def ingest_klines_job(spark: SparkSession, landed: DataFrame, table_root: str, state: DataFrame,
                       as_of: dt.datetime, is_realtime: bool = False) -> None:
-    """Parse landings, append first sightings to ``<table_root>/candles``,
+    """Parse landings, merge first sightings into ``<table_root>/candles``,
     quarantine dropped bars in ``<table_root>/kline_rejects`` and write the
-    collector state to ``<table_root>/collector_state``."""
-    candles = candle_ops.first_sightings(landings.ranked_kline_sightings(landed))
-    appended = append_candles(spark, candles, f"{table_root}/candles")
-    landings.kline_rejects(landed).write.mode("append").parquet(f"{table_root}/kline_rejects")
-    save_collector_state(spark, collector_state_after(state, appended, is_realtime, as_of),
-                         f"{table_root}/collector_state")
+    collector state to ``<table_root>/collector_state``. Loads may come in any
+    order, overlap, or be run again."""
+    with scratch(spark, "klines") as folder:
+        load = merge_candles(spark, sighted_candles(landed), f"{table_root}/candles", folder)
+        add_rejects(landings.kline_rejects(landed), f"{table_root}/kline_rejects")
+        advance_collector_state(spark, table_root, load, state, is_realtime, as_of)
 
 
 def ingest_klines(spark: SparkSession, root: str) -> DataFrame:
@@ -185,29 +248,32 @@ def write_timeseries(spark: SparkSession, root: str,
 # ---------------------------------------------------------------- books
 
 def upsert_books(spark: SparkSession, new_books: DataFrame, table_path: str) -> None:
-    """Merge snapshots into the book table: a key already stored takes the
-    new snapshot (greatest update id, then payload text), keeping its day.
-    Only the day slices receiving rows are rewritten, from a staged copy."""
-    if not storage.table_exists(spark, table_path):
-        storage.write_days(new_books.select(*BOOKS.fieldNames()), table_path, BOOK_SORT, mode="overwrite")
-        return
-    staging = work_dir(spark, "books-new")
-    new_books.select(*BOOKS.fieldNames()).write.mode("overwrite").parquet(staging)
-    incoming = spark.read.schema(BOOKS).parquet(staging)
-    stored = storage.read_slices(spark, table_path, BOOKS, storage.touched_days(incoming))
-    kept = stored.join(incoming.select("symbol", "timestamp"), ["symbol", "timestamp"], "left_anti")
-    storage.replace_days(spark, kept.unionByName(incoming), table_path, BOOK_SORT)
+    """Merge snapshots into the book table: of two with the same key, the one
+    with the greatest update id stays, then the one whose payload text sorts
+    last, whichever was loaded first. Only the day slices receiving rows are
+    rewritten, from a staged copy."""
+    with scratch(spark, "books-new") as folder:
+        new_books.select(*MERGED_BOOKS.fieldNames()).write.parquet(f"{folder}/new")
+        new = spark.read.schema(MERGED_BOOKS).parquet(f"{folder}/new")
+        if not storage.table_exists(spark, table_path):
+            storage.write_days(new, table_path, BOOK_SORT)
+            return
+        stored = storage.read_slices(spark, table_path, MERGED_BOOKS, storage.touched_days(new))
+        best = stored.unionByName(new).groupBy("symbol", "timestamp").agg(
+            F.max_by(F.struct(*MERGED_BOOKS.fieldNames()[2:]), F.struct("last_update_id", "payload")).alias("v"))
+        storage.replace_days(spark, best.select("symbol", "timestamp", "v.*"), table_path, BOOK_SORT)
 
 
 def _books_of(landed: DataFrame) -> DataFrame:
-    return book_ops.latest_per_key(landings.depth_snapshots(landed, keep_payload=True))
+    return book_ops.latest_per_key(landings.depth_snapshots(landed, keep_payload=True), keep_payload=True)
 
 
 def ingest_depth_job(spark: SparkSession, landed: DataFrame, table_root: str) -> None:
     """Parse depth landings, merge them into ``<table_root>/orderbook_data``
-    and quarantine dropped snapshots in ``<table_root>/depth_rejects``."""
+    and quarantine dropped snapshots in ``<table_root>/depth_rejects``. Loads
+    may come in any order, overlap, or be run again."""
     upsert_books(spark, _books_of(landed), f"{table_root}/orderbook_data")
-    landings.depth_rejects(landed).write.mode("append").parquet(f"{table_root}/depth_rejects")
+    add_rejects(landings.depth_rejects(landed), f"{table_root}/depth_rejects")
 
 
 def ingest_depth(spark: SparkSession, root: str) -> DataFrame:
@@ -240,7 +306,7 @@ def compact_timeseries(spark: SparkSession, root: str, as_of: dt.datetime = REPO
     out = work_dir(spark, "compact")
     candles_path, books_path = f"{out}/candles", f"{out}/orderbook_data"
     storage.write_days(stored_candles(spark, root), candles_path, CANDLE_SORT)
-    storage.write_days(_books_of(depth_landings(spark, root)), books_path, BOOK_SORT)
+    storage.write_days(_books_of(depth_landings(spark, root)).drop("payload"), books_path, BOOK_SORT)
     storage.compact_days(spark, candles_path, CANDLES, (as_of - dt.timedelta(days=7)).date(), "symbol", "timestamp")
     storage.compact_days(spark, books_path, BOOKS, (as_of - dt.timedelta(days=1)).date(), "symbol", "timestamp")
     return storage.read_days(spark, candles_path, CANDLES)

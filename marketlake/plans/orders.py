@@ -17,6 +17,8 @@ from marketlake.functions.decimals import scale_base_units
 from marketlake.functions.export import export_orders as render_orders
 from marketlake.operators import lifecycle as lc
 from marketlake.operators import orders as ops
+from marketlake.schemas import PROCESSED_EVENTS
+from marketlake.session import work_dir
 from marketlake.tables import read_table
 
 UTC = dt.timezone.utc
@@ -120,9 +122,12 @@ def order_audit_trail(spark: SparkSession, root: str) -> DataFrame:
 
 
 def event_ledger(spark: SparkSession, root: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
-    """The prior ledger plus every log it had not recorded."""
-    return lc.event_ledger(flat_logs(spark, root), details(spark, root),
-                           read_table(spark, root, "processed_events"), as_of)
+    """Write the ledger rows of every log not yet recorded to a part of their
+    own, and return the prior ledger with it."""
+    ledger = read_table(spark, root, "processed_events")
+    part = work_dir(spark, "ledger-part")
+    lc.ledger_additions(flat_logs(spark, root), details(spark, root), ledger, as_of).write.parquet(part)
+    return ledger.unionByName(spark.read.schema(PROCESSED_EVENTS).parquet(part))
 
 
 def enrich_tokens(spark: SparkSession, root: str) -> DataFrame:

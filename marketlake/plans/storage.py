@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlake.session import work_dir
+from marketlake.session import scratch
 
 
 def write_days(df: DataFrame, path: str, sort_by: list[str], mode: str = "overwrite") -> None:
@@ -29,8 +29,7 @@ def write_days(df: DataFrame, path: str, sort_by: list[str], mode: str = "overwr
     large symbol within it, is written by many tasks, each file holding one
     consecutive key range of its slice.
 
-    With mode 'overwrite' and the session's dynamic partition overwrite, only
-    the day folders present in ``df`` are replaced; 'append' adds files to
+    With mode 'overwrite', only the day folders present in ``df`` are replaced; 'append' adds files to
     the day folders that receive rows and touches no other folder.
     """
     keys = ["day", *sort_by]
@@ -76,10 +75,9 @@ def replace_days(spark: SparkSession, rows: DataFrame, path: str, sort_by: list[
     folder of this run first, and the target is overwritten from the staged
     copy, so no plan reads a folder while it is being replaced.
     """
-    staging = work_dir(spark, "staging")
-    rows.write.mode("overwrite").partitionBy("day").parquet(staging)
-    staged = spark.read.schema(rows.schema).parquet(staging)
-    write_days(staged, path, sort_by, mode="overwrite")
+    with scratch(spark, "staging") as folder:
+        rows.write.partitionBy("day").parquet(f"{folder}/days")
+        write_days(spark.read.schema(rows.schema).parquet(f"{folder}/days"), path, sort_by, mode="overwrite")
 
 
 def compact_days(spark: SparkSession, path: str, schema: T.StructType, before: dt.date,
@@ -90,12 +88,11 @@ def compact_days(spark: SparkSession, path: str, schema: T.StructType, before: d
     """
     keys = [F.col("day"), F.col(cluster_by), F.col(time_col).desc()]
     aged = read_days(spark, path, schema).filter(F.col("day") < F.lit(before))
-    staging = work_dir(spark, "compact")
-    aged.write.mode("overwrite").partitionBy("day").parquet(staging)
-    staged = spark.read.schema(schema).parquet(staging)
-    (staged.repartitionByRange(*keys).sortWithinPartitions(*keys)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
-     .partitionBy("day").parquet(path))
+    with scratch(spark, "compact") as folder:
+        aged.write.partitionBy("day").parquet(f"{folder}/days")
+        (spark.read.schema(schema).parquet(f"{folder}/days").repartitionByRange(*keys).sortWithinPartitions(*keys)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
+         .partitionBy("day").parquet(path))
 
 
 def touched_days(rows: DataFrame) -> list:

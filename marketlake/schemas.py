@@ -119,6 +119,12 @@ BOOKS = T.StructType([
     T.StructField("day", T.DateType()),
 ])
 
+# Stored tables that later landings are merged into also hold what decides
+# between two landings of one key.
+SIGHTED_CANDLES = T.StructType([*CANDLES, T.StructField("received_at", T.LongType()),
+                                T.StructField("position", T.IntegerType())])
+MERGED_BOOKS = T.StructType([*BOOKS, T.StructField("payload", T.StringType())])
+
 ORDER_COLUMNS = [
     "id", "user_address", "token_in", "token_out", "amount_in", "target_price",
     "min_amount_out", "order_type", "is_long", "status", "self_executable", "created_at",

@@ -10,78 +10,17 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marketlake.operators import books as book_ops
-from marketlake.operators import candles as candle_ops
 from marketlake.operators.lifecycle import flatten_logs
-from marketlake.plans import storage
+from marketlake.plans import ingest, storage
 from marketlake.plans.processing import commit_batch
-from marketlake.schemas import BOOKS, CANDLES, COLLECTOR_STATE
-from marketlake.session import work_dir
+from marketlake.schemas import CANDLES, MERGED_BOOKS, SIGHTED_CANDLES
+from marketlake.session import scratch
 from marketlake.sources import landings, messages
 from marketlake.streaming.sources import state_partitions
 
 UTC = dt.timezone.utc
-# The candles table of the continuous load keeps the sighting's place in
-# its landing, so a sighting of a later batch can be compared with the
-# stored one by (received_at, position).
-STREAM_CANDLES = T.StructType(CANDLES.fields + [T.StructField("received_at", T.LongType()),
-                                                T.StructField("position", T.IntegerType())])
-SORT = ["symbol", "timestamp"]
-
-
-def _batch_winners(landed: DataFrame) -> DataFrame:
-    sightings = landings.ranked_kline_sightings(landed)
-    order = F.struct("received_at", "position", "payload_rank")
-    value = F.struct("open_time", "close_time", *candle_ops.BAR_VALUES, "received_at", "position")
-    kept = sightings.groupBy("symbol", "timestamp").agg(F.min_by(value, order).alias("v"))
-    return kept.select("symbol", "timestamp", "v.open_time", "v.close_time",
-                       *[f"v.{c}" for c in candle_ops.BAR_VALUES],
-                       F.timestamp_millis("v.received_at").alias("created_at"),
-                       F.to_date("v.open_time").alias("day"), "v.received_at", "v.position")
-
-
-def merge_candles(spark: SparkSession, winners: DataFrame, path: str) -> DataFrame:
-    """First write wins across batches: a batch's sighting is stored when its
-    key is new, or replaces the stored one when it came earlier (received_at,
-    then position). New keys are appended; slices with replacements are
-    rewritten from a staged copy. Returns the batch's candidates as staged."""
-    staging = work_dir(spark, "batch-candles")
-    winners.write.mode("overwrite").parquet(staging)
-    batch = spark.read.schema(STREAM_CANDLES).parquet(staging)
-    if not storage.table_exists(spark, path):
-        storage.write_days(batch, path, SORT, mode="append")
-        return batch
-    stored = storage.read_slices(spark, path, STREAM_CANDLES, storage.touched_days(batch))
-    keys = stored.select("symbol", "timestamp", "day", F.struct("received_at", "position").alias("s_order"))
-    compared_path = work_dir(spark, "batch-candles-compared")
-    batch.join(keys, ["symbol", "timestamp", "day"], "left").write.mode("overwrite").parquet(compared_path)
-    compared = spark.read.parquet(compared_path)
-    new = compared.filter(F.col("s_order").isNull()).drop("s_order")
-    better = compared.filter(F.struct("received_at", "position") < F.col("s_order")).drop("s_order")
-    storage.write_days(new, path, SORT, mode="append")
-    days = storage.touched_days(better)
-    if days:
-        kept = (storage.read_slices(spark, path, STREAM_CANDLES, days)
-                .join(better.select("symbol", "timestamp"), ["symbol", "timestamp"], "left_anti"))
-        storage.replace_days(spark, kept.unionByName(better), path, SORT)
-    return batch
-
-
-def merge_collector_state(spark: SparkSession, loaded: DataFrame, path: str, as_of: dt.datetime) -> None:
-    """Per loaded symbol the greatest bar time seen so far (max-merge, so
-    batch order does not matter), marked realtime."""
-    latest = loaded.groupBy("symbol").agg(F.max("timestamp").alias("last_timestamp"))
-    if storage.table_exists(spark, path):
-        old = spark.read.schema(COLLECTOR_STATE).parquet(path)
-        latest = (old.select("symbol", "last_timestamp").unionByName(latest)
-                  .groupBy("symbol").agg(F.max("last_timestamp").alias("last_timestamp")))
-    state = latest.select("symbol", "last_timestamp", F.lit(as_of).cast("timestamp").alias("last_updated"),
-                          F.lit(True).alias("is_realtime"))
-    staging = work_dir(spark, "collector-state")
-    state.write.mode("overwrite").parquet(staging)
-    spark.read.schema(COLLECTOR_STATE).parquet(staging).coalesce(1).write.mode("overwrite").parquet(path)
 
 
 def _put_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -89,61 +28,50 @@ def _put_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
 
 
-def kline_batch_writer(tables: str):
-    """foreachBatch function storing one micro-batch of kline landings."""
+def kline_batch_writer(tables: str, state: DataFrame):
+    """foreachBatch function storing one micro-batch of kline landings; the
+    collector state starts as ``state``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        staged = work_dir(spark, "kline-batch")
-        batch.write.mode("overwrite").parquet(staged)
-        landed = spark.read.schema(batch.schema).parquet(staged)
-        path = f"{tables}/candles"
-        winners = merge_candles(spark, _batch_winners(landed), path)
-        stored = storage.read_slices(spark, path, STREAM_CANDLES, storage.touched_days(winners))
-        kept = winners.join(stored.select("symbol", "timestamp", "received_at", "position"),
-                            ["symbol", "timestamp", "received_at", "position"], "left_semi")
-        _put_batch(landings.kline_rejects(landed), f"{tables}/kline_rejects", batch_id)
-        merge_collector_state(spark, kept, f"{tables}/collector_state", dt.datetime.now(UTC))
-        _put_batch(messages.publish_candles(kept), f"{tables}/messages", batch_id)
+        with scratch(spark, "kline-batch") as folder:
+            batch.write.parquet(f"{folder}/landed")
+            landed = spark.read.schema(batch.schema).parquet(f"{folder}/landed")
+            path = f"{tables}/candles"
+            load = ingest.merge_candles(spark, ingest.sighted_candles(landed), path, folder)
+            stored = storage.read_slices(spark, path, SIGHTED_CANDLES, storage.touched_days(load))
+            place = ["symbol", "timestamp", "received_at", "position"]
+            _put_batch(landings.kline_rejects(landed), f"{tables}/kline_rejects", batch_id)
+            ingest.advance_collector_state(spark, tables, load, state, True, dt.datetime.now(UTC))
+            _put_batch(messages.publish_candles(load.join(stored.select(*place), place, "left_semi")),
+                       f"{tables}/messages", batch_id)
     return write
 
 
 def depth_batch_writer(tables: str):
-    """foreachBatch function storing one micro-batch of depth landings: a
-    snapshot replaces a stored one of the same key when its update id is
-    greater; touched slices are rewritten from a staged copy."""
+    """foreachBatch function storing one micro-batch of depth landings."""
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        staged = work_dir(spark, "depth-batch")
-        batch.write.mode("overwrite").parquet(staged)
-        landed = spark.read.schema(batch.schema).parquet(staged)
-        new = book_ops.latest_per_key(landings.depth_snapshots(landed, keep_payload=True))
-        path = f"{tables}/orderbook_data"
-        if storage.table_exists(spark, path):
-            new_path = work_dir(spark, "batch-books")
-            new.select(*BOOKS.fieldNames()).write.mode("overwrite").parquet(new_path)
-            new = spark.read.schema(BOOKS).parquet(new_path)
-            days = storage.touched_days(new)
-            stored = storage.read_slices(spark, path, BOOKS, days)
-            keys = stored.select("symbol", "timestamp", F.col("last_update_id").alias("s_id"))
-            winners = (new.join(keys, ["symbol", "timestamp"], "left")
-                       .filter(F.col("s_id").isNull() | (F.col("last_update_id") > F.col("s_id"))).drop("s_id"))
-            kept = stored.join(winners.select("symbol", "timestamp"), ["symbol", "timestamp"], "left_anti")
-            storage.replace_days(spark, kept.unionByName(winners), path, SORT)
-        else:
-            storage.write_days(new.select(*BOOKS.fieldNames()), path, SORT)
-        stored = storage.read_slices(spark, path, BOOKS, storage.touched_days(new))
-        published = new.join(stored.select("symbol", "timestamp", "last_update_id"),
-                             ["symbol", "timestamp", "last_update_id"], "left_semi")
-        _put_batch(landings.depth_rejects(landed), f"{tables}/depth_rejects", batch_id)
-        _put_batch(messages.publish_books(published), f"{tables}/book_messages", batch_id)
+        with scratch(spark, "depth-batch") as folder:
+            batch.write.parquet(f"{folder}/landed")
+            landed = spark.read.schema(batch.schema).parquet(f"{folder}/landed")
+            path = f"{tables}/orderbook_data"
+            snapshots = landings.depth_snapshots(landed, keep_payload=True)
+            book_ops.latest_per_key(snapshots, keep_payload=True).write.parquet(f"{folder}/new")
+            new = spark.read.schema(MERGED_BOOKS).parquet(f"{folder}/new")
+            ingest.upsert_books(spark, new, path)
+            stored = storage.read_slices(spark, path, MERGED_BOOKS, storage.touched_days(new))
+            key = ["symbol", "timestamp", "last_update_id", "payload"]
+            _put_batch(landings.depth_rejects(landed), f"{tables}/depth_rejects", batch_id)
+            _put_batch(messages.publish_books(new.join(stored.select(*key), key, "left_semi")),
+                       f"{tables}/book_messages", batch_id)
     return write
 
 
-def start_market_ingest(kline_stream: DataFrame, depth_stream: DataFrame, tables: str, checkpoints: str,
-                        available_now: bool = True, processing_time: str | None = None):
+def start_market_ingest(kline_stream: DataFrame, depth_stream: DataFrame, state: DataFrame, tables: str,
+                        checkpoints: str, available_now: bool = True, processing_time: str | None = None):
     """Start the kline and depth loads; returns the two streaming queries."""
     queries = []
-    for name, stream, writer in (("klines", kline_stream, kline_batch_writer(tables)),
+    for name, stream, writer in (("klines", kline_stream, kline_batch_writer(tables, state)),
                                  ("depth", depth_stream, depth_batch_writer(tables))):
         w = stream.writeStream.foreachBatch(writer).option("checkpointLocation", f"{checkpoints}/{name}")
         w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "5 seconds")
@@ -153,7 +81,7 @@ def start_market_ingest(kline_stream: DataFrame, depth_stream: DataFrame, tables
 
 
 def stored_stream_candles(spark: SparkSession, tables: str) -> DataFrame:
-    return storage.read_days(spark, f"{tables}/candles", STREAM_CANDLES).select(*CANDLES.fieldNames())
+    return storage.read_days(spark, f"{tables}/candles", CANDLES)
 
 
 # ---------------------------------------------------------------- orders
