@@ -41,6 +41,7 @@ from marketlake.llm.packed import by_bucket, gathered, runs
 from marketlake.llm.storage import partitions, written
 from marketlake.llm.words import hashed_words, mix, shingle_set, slices, windows
 from marketlake.operators.joins import sized_side
+from marketlake.session import scratch
 from marketlake.tables import read_table
 
 BITMAP_WORDS = 8
@@ -221,20 +222,22 @@ def _may_link(percent: int):
 
 def _verified(pairs: DataFrame, texts: DataFrame, signs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) of set keys that link. Short bitmaps, then
-    long ones, tell most others apart before shingle arrays are moved."""
-    near = written(pairs.join(signs.alias("x"), F.col("a") == F.col("x.set_key")).join(signs.alias("y"), F.col("b") == F.col("y.set_key"))
-                   .where(_may_link(percent)).select("a", "b"), "near")
-    wanted = near.select(F.col("a").alias("set_key")).union(near.select("b")).distinct()
-    chosen = sized_side(signs.join(wanted, "set_key").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")))
-    arrays = written(texts.join(chosen, (F.col("text_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-                     .select("text").mapInArrow(_shingle_arrays(size), "set_key long, n_shingles long, bits binary, shingles binary"), "sets")
-    x, y = (arrays.select(F.col("set_key").alias(key), F.col("n_shingles").alias(f"n_{key}"), F.col("bits").alias(side))
-            for key, side in (("a", "left"), ("b", "right")))
-    close = written(near.join(x, "a").join(y, "b").select("a", "b", "left", "right", (F.col("n_a") + F.col("n_b")).alias("size"))
-                    .mapInArrow(_close(percent), "a long, b long"), "close")
-    both = (close.join(arrays.select(F.col("set_key").alias("a"), F.col("shingles").alias("left")), "a")
-            .join(arrays.select(F.col("set_key").alias("b"), F.col("shingles").alias("right")), "b"))
-    return written(both.select("a", "b", "left", "right").mapInArrow(_linked(percent), "a long, b long"), "links")
+    long ones, tell most others apart before shingle arrays are moved; the
+    arrays are deleted as soon as the links are known."""
+    with scratch(pairs.sparkSession, "verified") as folder:
+        near = written(pairs.join(signs.alias("x"), F.col("a") == F.col("x.set_key")).join(signs.alias("y"), F.col("b") == F.col("y.set_key"))
+                       .where(_may_link(percent)).select("a", "b"), "near", folder)
+        wanted = near.select(F.col("a").alias("set_key")).union(near.select("b")).distinct()
+        chosen = sized_side(signs.join(wanted, "set_key").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")))
+        arrays = written(texts.join(chosen, (F.col("text_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+                         .select("text").mapInArrow(_shingle_arrays(size), "set_key long, n_shingles long, bits binary, shingles binary"), "sets", folder)
+        x, y = (arrays.select(F.col("set_key").alias(key), F.col("n_shingles").alias(f"n_{key}"), F.col("bits").alias(side))
+                for key, side in (("a", "left"), ("b", "right")))
+        close = written(near.join(x, "a").join(y, "b").select("a", "b", "left", "right", (F.col("n_a") + F.col("n_b")).alias("size"))
+                        .mapInArrow(_close(percent), "a long, b long"), "close", folder)
+        both = (close.join(arrays.select(F.col("set_key").alias("a"), F.col("shingles").alias("left")), "a")
+                .join(arrays.select(F.col("set_key").alias("b"), F.col("shingles").alias("right")), "b"))
+        return written(both.select("a", "b", "left", "right").mapInArrow(_linked(percent), "a long, b long"), "links")
 
 
 def _apart(tiles: DataFrame, links: DataFrame | None) -> DataFrame:

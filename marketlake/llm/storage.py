@@ -6,14 +6,26 @@ from pyspark.sql import DataFrame
 
 from marketlake.session import work_dir
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet under the shared checkpoint folder and read
-    back. Later steps start from the files, so that neither a lost executor
-    nor a second use of the table computes it again."""
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+def written(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """``df`` written as Parquet and read back, under the shared checkpoint
+    folder or in the given ``folder``. Later steps start from the files, so that
+    neither a lost executor nor a second use of the table computes it again, and
+    the shuffle files that led to it are deleted."""
+    spark = df.sparkSession
+    path = f"{folder}/{name}" if folder else work_dir(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def partitions(df: DataFrame) -> int:
