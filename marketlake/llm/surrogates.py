@@ -25,11 +25,22 @@ FEMALE_TITLES = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra",
 MALE_TITLES = ["Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин"]
 
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
-PHONE = r"(?<![\p{N}+])\+?\d{1,3}[ -]?\(\d{3}\)[ -]?\d{3}[ -]?\d{4}(?!\d)"
+# A plus or a bracketed area code marks a phone number in any grouping. Without
+# them only usual groupings count: three, three and four digits, three and four
+# with a hyphen, or a leading zero. Others could as well be dates or amounts.
+_MARKED = (r"(?<![\p{N}+])(?:\+\d{0,3}[ .-]?\(\d{1,5}\)(?:[ ./-]?\d){5,10}|\+\d(?:[ ./-]?(?:\(0\)[ ]?)?\d){6,14}"
+           r"|(?:\d{1,3}[ .-]?)?\(\d{2,5}\)(?:[ ./-]?\d){5,10})(?!\d)")
+_DATE = r"\d{1,2}[ ./-]\d{1,2}[ ./-](?:19|20)\d{2}(?!\d)"
+_GROUPED = (r"(?<![\p{L}\p{N}+_]|\d[.-])(?:(?:\d{1,3}[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}|[2-9]\d{2}-\d{4}"
+            rf"|(?!{_DATE})(?=0(?:[ ./-]?\d){{6,14}}(?![ ./-]?\d))0\d{{1,5}}(?:[ ./-]\d{{2,8}})+)(?![.-]?\d)")
+PHONE = f"(?:{_MARKED}|{_GROUPED})"
+# What a surrogate keeps of a phone number: its country code or leading zero.
+_COUNTRY = (r"^(?:\+?\d{0,3}[ .-]?(?=\((?!0\)))|(?:\+|00 ?)(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+            r"|\d{1,3}[ .-](?=\d{3}[ .-]\d{3}[ .-]\d{4}$)|0)")
 IPV4 = rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\d|\.\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
-KINDS = {"email": EMAIL, "phone": PHONE, "ipv4": IPV4, "social": SOCIAL, "card": CARD}
+KINDS = {"email": EMAIL, "ipv4": IPV4, "social": SOCIAL, "phone": PHONE, "card": CARD}
 _TITLED = rf"\b(?:{'|'.join(FEMALE_TITLES + MALE_TITLES)})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
 ENTITY = "|".join([*KINDS.values(), _TITLED])
 
@@ -90,7 +101,7 @@ def surrogate(value: Column, kind: Column, key: str, attempt: int) -> Column:
     seed = F.sha2(F.concat_ws("\x00", F.lit(key), kind, value, F.lit(str(attempt))), 256)
     end = F.length(F.regexp_extract(value, r"\.[A-Za-z]+$", 0))
     email = F.concat(_same_form(F.substring(value, F.lit(1), F.length(value) - end), seed, F.lit(0)), F.regexp_extract(value, r"\.[A-Za-z]+$", 0))
-    phone = _same_form(value, seed, F.instr(value, "(") - 1)  # the country stays
+    phone = _same_form(value, seed, F.length(F.regexp_extract(value, _COUNTRY, 0)))
     ipv4 = F.concat_ws(".", *((_number(seed, F.lit(i)) % 254 + 1).cast("string") for i in range(4)))
     drawn = _same_form(value, seed, F.lit(1))
     last = F.pmod(F.substring(drawn, -1, 1).cast("int") + _luhn(value) - _luhn(drawn), F.lit(10))

@@ -37,3 +37,17 @@ def test_many_entities_stay_distinct(spark):
     new = [r.text for r in with_surrogates(docs, "key").collect()]
     assert len(set(new)) == 3000
     assert with_surrogates(docs.limit(0), "key").count() == 0
+
+
+def test_phone_forms(spark):
+    # Numbers are made up for the test.
+    phones = ["+1 (212) 555-0134", "(212) 555-0134", "212-555-0134", "212.555.0134", "+1 212 555 0134", "1-212-555-0134", "+49 30 1234567",
+              "+44 (0)20 7946 0958", "+33.1.23.45.67.89", "+493012345678", "030 1234567", "0049 30 1234567", "(030) 1234567", "555-0134", "+290 2345"]
+    others = ["2024-01-15", "05.11.2024", "1.234.567", "3.14159265", "0.12345678", "1999 2000 2001", "12 345 678", "300.1.1.1", "1234567", "10-20"]
+    docs = spark.createDataFrame([(i, f"Call {x}, or {x}. Thanks") for i, x in enumerate(phones + others)], "doc_id long, text string")
+    new = {r.doc_id: r.text for r in with_surrogates(docs, "key").collect()}
+    for i, phone in enumerate(phones):
+        first, second = re.fullmatch(r"Call (.+), or (.+)\. Thanks", new[i]).groups()
+        assert first == second != phone and re.sub(r"\d", "9", first) == re.sub(r"\d", "9", phone)
+    assert new[6].startswith("Call +49 ") and new[14].startswith("Call +290 ")
+    assert [new[i] for i in range(len(phones), len(new))] == [f"Call {x}, or {x}. Thanks" for x in others]
