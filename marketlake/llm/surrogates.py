@@ -6,7 +6,7 @@ whole corpus, so that texts stay consistent. It follows from a secret key and
 keeps the form: digits stay digits, letters keep their case, a valid card
 number stays valid, and names keep script and gender. Surrogates are checked
 against each other and against all real entities; where two would meet, one is
-drawn again.
+drawn again, and gets longer so that free surrogates never run out.
 
 The whole job is expressions, joins and aggregations of built-in functions.
 """
@@ -81,8 +81,9 @@ def _luhn(number: Column) -> Column:
     return F.aggregate(F.transform(digits, weigh), F.lit(0), lambda total, d: total + d) % 10
 
 
-def _name(value: Column, seed: Column) -> Column:
-    """A name of as many words, after the same title."""
+def _name(value: Column, seed: Column, more: int) -> Column:
+    """A name of as many words, after the same title. The last one has ``more``
+    syllables more than usual."""
     title = F.regexp_extract(value, r"^(\S+) ", 1)
     female = F.regexp_replace(title, r"\.$", "").isin(FEMALE_TITLES)
 
@@ -91,23 +92,26 @@ def _name(value: Column, seed: Column) -> Column:
         latin = F.concat(*parts, end)
         return F.initcap(F.when(value.rlike(r"\p{IsCyrillic}"), F.translate(latin, LATIN, CYRILLIC)).otherwise(latin))
 
-    first, last = word(0, F.when(female, "a").otherwise("o")), word(6, F.lit("en"))
+    longer = [_pick(x, _number(seed, F.lit(11 + 2 * i + j))) for i in range(more) for j, x in enumerate([VOWELS, ONSETS])]
+    first, last = word(0, F.when(female, "a").otherwise("o")), word(6, F.concat(*longer, F.lit("en")))
     return F.when(F.size(F.split(value, " ")) > 2, F.concat_ws(" ", title, first, last)).otherwise(F.concat_ws(" ", title, last))
 
 
 def surrogate(value: Column, kind: Column, key: str, attempt: int) -> Column:
     """The replacement of an entity that a key and the number of earlier
-    attempts give."""
+    attempts give. Names and addresses grow with each attempt, phone numbers,
+    of which far more are free, with every eighth."""
     seed = F.sha2(F.concat_ws("\x00", F.lit(key), kind, value, F.lit(str(attempt))), 256)
     end = F.length(F.regexp_extract(value, r"\.[A-Za-z]+$", 0))
-    email = F.concat(_same_form(F.substring(value, F.lit(1), F.length(value) - end), seed, F.lit(0)), F.regexp_extract(value, r"\.[A-Za-z]+$", 0))
-    phone = _same_form(value, seed, F.length(F.regexp_extract(value, _COUNTRY, 0)))
+    address = F.concat(F.substring(value, 1, 1), F.lit("x" * attempt), F.substring(value, F.lit(2), F.length(value) - end - 1))
+    email = F.concat(_same_form(address, seed, F.lit(0)), F.regexp_extract(value, r"\.[A-Za-z]+$", 0))
+    phone = _same_form(F.concat(value, F.lit("0" * (attempt // 8))), seed, F.length(F.regexp_extract(value, _COUNTRY, 0)))
     ipv4 = F.concat_ws(".", *((_number(seed, F.lit(i)) % 254 + 1).cast("string") for i in range(4)))
     drawn = _same_form(value, seed, F.lit(1))
     last = F.pmod(F.substring(drawn, -1, 1).cast("int") + _luhn(value) - _luhn(drawn), F.lit(10))
     card = F.concat(F.substring(drawn, F.lit(1), F.length(drawn) - 1), last.cast("string"))
     return (F.when(kind == "email", email).when(kind == "phone", phone).when(kind == "ipv4", ipv4).when(kind == "card", card)
-            .when(kind == "social", _same_form(value, seed, F.lit(0))).otherwise(_name(value, seed)))
+            .when(kind == "social", _same_form(value, seed, F.lit(0))).otherwise(_name(value, seed, attempt)))
 
 
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:

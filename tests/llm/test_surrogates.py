@@ -51,3 +51,14 @@ def test_phone_forms(spark):
         assert first == second != phone and re.sub(r"\d", "9", first) == re.sub(r"\d", "9", phone)
     assert new[6].startswith("Call +49 ") and new[14].startswith("Call +290 ")
     assert [new[i] for i in range(len(phones), len(new))] == [f"Call {x}, or {x}. Thanks" for x in others]
+
+
+def test_surrogates_never_run_out(spark):
+    # Names and addresses are made up for the test: more surnames than there are short surrogates, and all one-letter addresses.
+    names = spark.range(70_000).selectExpr("concat('Mr ', initcap(translate(lpad(id, 5, '0'), '0123456789', 'abcdefghij'))) AS text")
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    emails = spark.createDataFrame([(f"{a}@{b}.com",) for a in letters for b in letters], "text string")
+    docs = names.union(emails)
+    new = with_surrogates(docs, "key")
+    assert new.distinct().count() == docs.count() == 70_676
+    assert new.join(docs, "text").count() == 0
