@@ -77,14 +77,14 @@ def _parts(band: int, percent: int) -> tuple[int, int]:
 
 
 def tile_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """One key for each part of the set, in the band of its size and, if a
-    linked set can be large enough to fall there, in the next band."""
+    """One key for each part of the set, in the band of its size and in every
+    further band that a linked set can be large enough to fall into."""
     size = len(shingles)
-    bands = sorted({int(np.searchsorted(BANDS, n)) for n in (size, size * 100 // percent)})
+    smallest, largest = (int(np.searchsorted(BANDS, n)) for n in (size, size * 100 // percent))
     sums = np.zeros(size + 1, np.uint64)
     np.cumsum(mix(shingles), out=sums[1:])
     keys = []
-    for band in bands:
+    for band in range(smallest, largest + 1):
         parts, spare = _parts(band, percent)
         if parts:
             step = (1 << 64) // parts + 1

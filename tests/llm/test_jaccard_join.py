@@ -3,7 +3,7 @@ import re
 
 import numpy as np
 
-from marketlake.llm.jaccard_join import differing_bits, fine_bitmap, jaccard_classes, near_copy_classes
+from marketlake.llm.jaccard_join import differing_bits, fine_bitmap, jaccard_classes, near_copy_classes, tile_keys
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -63,3 +63,13 @@ def test_bitmaps_never_exceed_the_difference():
         y = np.unique(np.r_[x[size // 5:], rng.integers(0, 1 << 63, size // 3, dtype=np.uint64)])
         different = len(np.setxor1d(x, y))
         assert 0.7 * different <= differing_bits(fine_bitmap(x), fine_bitmap(y)) <= different
+
+
+def test_linked_sets_share_a_tile_at_any_percentage():
+    rng = np.random.default_rng(6)
+    for percent in (50, 60, 75, 80, 90):
+        for size in range(5, 120):
+            large = np.sort(rng.integers(0, 1 << 63, size * 100 // percent, dtype=np.uint64))
+            small = np.sort(rng.permutation(large)[:size])
+            if len(small) < len(large):
+                assert len(np.intersect1d(tile_keys(small, percent), tile_keys(large, percent))), (percent, size)
