@@ -24,11 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.storage import written
-from marketlake.llm.words import column_bytes, slices, word_spans
+from marketlake.llm.words import column_bytes, slices
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/=_-]{16,}")
-# The commonest short words make up the dictionary.
-DICTIONARY_WORDS = 3_000
+# The commonest words make up the dictionary.
+DICTIONARY_WORDS = 10_000
+WORD = r"(?<![\p{L}\p{N}])[a-z]{3,}+(?![\p{L}\p{N}])"
 # Labelled findings that the forest is trained on at most.
 TRAINING_ROWS = 50_000
 FEATURES = ["length", "surprise", "classes", "coverage", "digits", "quoted", "assigned", "before", "after", "path"]
@@ -41,47 +42,36 @@ _PAIRS = 28 * 28
 
 
 def _counts(batches):
-    """How often each pair of characters and each word of 3 or 4 letters
-    occurs, counted in two tables of fixed size."""
-    total = np.zeros(_PAIRS + 28 ** 4, np.int64)
+    """How often each pair of characters occurs."""
+    total = np.zeros(_PAIRS, np.int64)
     for batch in slices(batches):
-        data, bounds = column_bytes(batch["text"])
-        code = _CODE[data]
-        total[:_PAIRS] += np.bincount(code[:-1] * 28 + code[1:], minlength=_PAIRS) if len(code) else 0
-        starts, ends, _ = word_spans(data, bounds)
-        for size in (3, 4):
-            letters = code[starts[ends - starts == size][:, None] + np.arange(size)]
-            letters = letters[((letters > 0) & (letters < 27)).all(1)]
-            total[_PAIRS:] += np.bincount(letters @ 28 ** np.arange(size), minlength=28 ** 4)
+        code = _CODE[column_bytes(batch["text"])[0]]
+        total += np.bincount(code[:-1] * 28 + code[1:], minlength=_PAIRS) if len(code) else 0
     places = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(total[places])], ["place", "n"])
 
 
-def corpus_statistics(docs: DataFrame) -> tuple[np.ndarray, frozenset[str]]:
-    """Negative log probability of each transition, and the dictionary."""
-    counts = written(docs.select("text").mapInArrow(_counts, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")), "counts")
+def corpus_statistics(docs: DataFrame) -> tuple[np.ndarray, dict[int, frozenset[str]]]:
+    """Negative log probability of each transition, and the dictionary: words by
+    their length, the longest first."""
     pairs = np.ones((28, 28))
-    for place, n in counts.where(F.col("place") < _PAIRS).collect():
+    for place, n in docs.select("text").mapInArrow(_counts, "place long, n long").groupBy("place").agg(F.sum("n")).collect():
         pairs[divmod(place, 28)] += n
-    words = []
-    for place, _ in counts.where(F.col("place") >= _PAIRS).orderBy(F.desc("n"), "place").limit(DICTIONARY_WORDS).collect():
-        place, word = place - _PAIRS, ""
-        while place:
-            place, letter = divmod(place, 28)
-            word += chr(96 + letter)
-        words.append(word)
-    return -np.log(pairs / pairs.sum(1, keepdims=True)), frozenset(words)
+    words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))).alias("word")).groupBy("word").count()
+    common = [r.word for r in words.orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect()]
+    sizes = sorted({len(word) for word in common}, reverse=True)
+    return -np.log(pairs / pairs.sum(1, keepdims=True)), {n: frozenset(w for w in common if len(w) == n) for n in sizes}
 
 
-def _covered(value: str, dictionary: frozenset[str]) -> float:
+def _covered(value: str, dictionary: dict[int, frozenset[str]]) -> float:
     value, at, covered = value.lower(), 0, 0
     while at < len(value):
-        size = next((n for n in (4, 3) if value[at:at + n] in dictionary), 0)
+        size = next((n for n, words in dictionary.items() if value[at:at + n] in words), 0)
         covered, at = covered + size, at + (size or 1)
     return covered / len(value)
 
 
-def describe(text: str, start: int, end: int, source: str | None, surprise: np.ndarray, dictionary: frozenset[str]) -> list[float]:
+def describe(text: str, start: int, end: int, source: str | None, surprise: np.ndarray, dictionary: dict[int, frozenset[str]]) -> list[float]:
     """The features of the candidate at start..end of a text."""
     value, left, right = text[start:end], text[max(0, start - 40):start], text[end:end + 40]
     code = _CODE[np.frombuffer(value.encode(), np.uint8)]
@@ -95,7 +85,7 @@ def describe(text: str, start: int, end: int, source: str | None, surprise: np.n
             float(bucket(after[0], 64) if after else -1), float(bucket(source or "", 16))]
 
 
-def _found(surprise: np.ndarray, dictionary: frozenset[str]) -> Callable:
+def _found(surprise: np.ndarray, dictionary: dict[int, frozenset[str]]) -> Callable:
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("value", pa.string()), *((f, pa.float64()) for f in FEATURES)])
 
     def run(batches):

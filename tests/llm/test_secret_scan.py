@@ -1,7 +1,7 @@
 import hashlib
 import random
 
-from marketlake.llm.secret_scan import find_secrets
+from marketlake.llm.secret_scan import candidates, find_secrets
 
 
 def test_held_out_findings(spark):
@@ -25,3 +25,11 @@ def test_held_out_findings(spark):
     assert len(found & secrets) >= 0.98 * len(secrets) and len(found - secrets) <= 4
     assert find_secrets(docs, known.limit(0)).where("probability is null").count() >= 600
     assert find_secrets(docs.limit(0), known).count() == 0
+
+
+def test_long_words_are_in_the_dictionary(spark):
+    # The key is made up for the test.
+    texts = ["The mountain has a waterfall, and every waterfall a mountain."] * 5 + ["see mountain-waterfall-mountain", "see 7c72db563d7f6e50cec00950f7bab1f2"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "'web' AS source")
+    covered = {r.doc_id: r.coverage for r in candidates(docs).collect()}
+    assert covered[5] > 0.9 and covered[6] == 0
