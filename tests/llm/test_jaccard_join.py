@@ -68,8 +68,8 @@ def test_bitmaps_never_exceed_the_difference():
 def test_linked_sets_share_a_tile_at_any_percentage():
     rng = np.random.default_rng(6)
     for percent in (50, 60, 75, 80, 90):
-        for size in range(5, 120):
-            large = np.sort(rng.integers(0, 1 << 63, size * 100 // percent, dtype=np.uint64))
-            small = np.sort(rng.permutation(large)[:size])
-            if len(small) < len(large):
-                assert len(np.intersect1d(tile_keys(small, percent), tile_keys(large, percent))), (percent, size)
+        for size in range(5, 60):
+            for more in range(size + 1, size * 100 // percent + 1):
+                large = np.sort(rng.integers(0, 1 << 63, more, dtype=np.uint64))
+                small = np.sort(rng.permutation(large)[:size])
+                assert len(np.intersect1d(tile_keys(small, percent), tile_keys(large, percent))), (percent, size, more)
