@@ -88,6 +88,8 @@ def _hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if index is None:
                 index, times = np.unique(np.concatenate(held), return_counts=True)
                 repeated = times > 1
+            if not len(index):  # no block of any text fell to this task
+                continue
             place = np.minimum(np.searchsorted(index, keys), len(index) - 1)
             # A block finds itself; it is a hit only if there is another one like it.
             hit = np.flatnonzero((index[place] == keys) & (repeated[place] | (values & 1 == 0)))

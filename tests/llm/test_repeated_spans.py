@@ -38,6 +38,17 @@ def test_no_rows(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
 
+def test_one_short_text_over_many_partitions(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        found = without_repeats(spark.createDataFrame([(1, text)], "doc_id long, text string"), 35).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert [tuple(r) for r in found] == [(1, 40, 0, text)]
+
+
 def test_corpus_equals_brute_force(spark, small_root):
     rows = [tuple(r) for r in spark.read.parquet(f"{small_root}/documents.parquet").select("doc_id", "text").collect()]
     expected = [(d, n, m, hashlib.sha256(t.encode()).hexdigest()) for d, n, m, t in by_brute_force(rows, 35)]
