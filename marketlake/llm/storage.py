@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 
 from marketlake.session import work_dir
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Shuffle files go once the table they led to is written. Batches for Python are
+# bounded by size, since a few long texts or arrays weigh as much as thousands of
+# others.
+WRITE_CONF = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
 
 
 def written(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
@@ -16,15 +22,17 @@ def written(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     the shuffle files that led to it are deleted."""
     spark = df.sparkSession
     path = f"{folder}/{name}" if folder else work_dir(spark, name)
-    before = spark.conf.get(SHUFFLE_CLEANUP, None)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    before = {key: spark.conf.get(key, None) for key in WRITE_CONF}
+    for key, value in WRITE_CONF.items():
+        spark.conf.set(key, value)
     try:
         df.write.parquet(path)
     finally:
-        if before is None:
-            spark.conf.unset(SHUFFLE_CLEANUP)
-        else:
-            spark.conf.set(SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     return spark.read.schema(df.schema).parquet(path)
 
 
