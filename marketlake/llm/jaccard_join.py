@@ -7,7 +7,9 @@ compares all documents of a size, nor all members of a group of copies:
 1. Sets are cut into *tiles*. Sets of similar size fall into one band, and a
    band divides the hash range into one more part than two linked sets of its
    size can have differing shingles. Linked sets therefore agree in at least
-   one whole part, and meet in that tile.
+   one whole part, and meet in that tile. Some parts more make them meet in as
+   many further tiles. Each set can therefore leave as many of its largest tiles,
+   which are those of passages that unrelated texts share.
 2. In each tile every set is compared with the tile's first set only. Links
    found so far make groups.
 3. Members of a tile that are still in different groups are compared with each
@@ -33,7 +35,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.components import connected_components
@@ -58,6 +60,7 @@ def _largest_sizes() -> np.ndarray:
 
 
 BANDS = _largest_sizes()
+BAND_BITS = len(BANDS).bit_length()
 
 
 def set_key(shingles: np.ndarray) -> int:
@@ -65,33 +68,36 @@ def set_key(shingles: np.ndarray) -> int:
 
 
 @lru_cache(maxsize=None)
-def _parts(band: int, percent: int) -> tuple[int, int]:
-    """Number of parts in a band, and by how many it exceeds what linked sets
-    need to agree in one; no parts where only equal sets can link."""
+def _parts(band: int, percent: int) -> tuple[int, int, int]:
+    """Number of parts in a band; how many of a set's parts may be empty before
+    they count; and in how many tiles linked sets meet besides the one that they
+    need. No parts where only equal sets can link."""
     needed = int(2 * BANDS[band] * (100 - percent) // (100 + percent)) + 1
     if needed == 1:
-        return 0, 0
-    empty = needed * math.exp(-(BANDS[band - 1] if band else 1) / needed)
+        return 0, 0, 0
+    more = needed // 8 + 1
+    empty = (needed + more) * math.exp(-(BANDS[band - 1] if band else 1) / (needed + more))
     spare = int(2 * empty) + 2
-    return needed + spare, spare
+    return needed + spare + more, spare, more
 
 
 def tile_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """One key for each part of the set, in the band of its size and in every
-    further band that a linked set can be large enough to fall into."""
+    further band that a linked set can be large enough to fall into. The lowest
+    bits of a key are its band."""
     size = len(shingles)
     smallest, largest = (int(np.searchsorted(BANDS, n)) for n in (size, size * 100 // percent))
     sums = np.zeros(size + 1, np.uint64)
     np.cumsum(mix(shingles), out=sums[1:])
     keys = []
     for band in range(smallest, largest + 1):
-        parts, spare = _parts(band, percent)
+        parts, spare, _ = _parts(band, percent)
         if parts:
             step = (1 << 64) // parts + 1
             cuts = np.searchsorted(shingles, np.arange(1, parts, dtype=np.uint64) * np.uint64(step))
             cuts = np.r_[0, cuts, size]
             place = np.arange(parts, dtype=np.uint64) + np.uint64(band << 40)
-            part_keys = mix(sums[cuts[1:]] - sums[cuts[:-1]] + mix(place))
+            part_keys = mix(sums[cuts[1:]] - sums[cuts[:-1]] + mix(place)) >> np.uint64(BAND_BITS) << np.uint64(BAND_BITS) | np.uint64(band)
             filled = np.diff(cuts) > 0
             # Sets that agree in empty parts only have more than ``spare`` of them.
             keys.append(part_keys[filled] if parts - filled.sum() <= spare else part_keys)
@@ -261,6 +267,17 @@ def _leading_pairs(apart: DataFrame) -> DataFrame:
     return met.groupBy("member").agg(F.max_by("leader", F.struct("n", "leader")).alias("b")).select(F.col("member").alias("a"), "b")
 
 
+def _telling(tiles: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``tiles`` without the largest tiles of each set: as many in
+    each band as linked sets share besides one. The smallest tile that two linked
+    sets share is never among them, for either set."""
+    band = F.col("tile").bitwiseAND((1 << BAND_BITS) - 1)
+    more = F.element_at(F.array(*(F.lit(_parts(b, percent)[2]) for b in range(len(BANDS)))), (band + 1).cast("int"))
+    largest_first = Window.partitionBy("member", band).orderBy(F.desc("n"), "tile")
+    sized = tiles.join(tiles.groupBy("tile").agg(F.count(F.lit(1)).alias("n")), "tile")
+    return sized.withColumn("place", F.row_number().over(largest_first)).where(F.col("place") > more).select("tile", "member")
+
+
 def _different(tiles: DataFrame) -> DataFrame:
     """One of all tiles that have the same members; near copies share dozens."""
     marked = tiles.groupBy("tile").agg(F.bit_xor(F.xxhash64("member")).alias("mark"), F.count(F.lit(1)).alias("n"))
@@ -284,7 +301,8 @@ def _set_links(texts: DataFrame, sizes: DataFrame, size: int, percent: int) -> D
     members = written(
         texts.select("text").mapInArrow(_packed_tiles(size, percent, 4 * n), "bucket int, tiles binary, sets binary, counts binary")
         .repartition(n, "bucket").mapInArrow(_tile_members, "tile long, member long, leader long"), "members")
-    tiles = _different(written(members.select("tile", "member").union(members.select("tile", "leader")).distinct(), "met"))
+    met = written(members.select("tile", "member").union(members.select("tile", "leader")).distinct(), "met")
+    tiles = _different(written(_telling(met, percent), "telling"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "n_shingles", *BITMAP)).alias("first")
     signs = written(sizes.join(tiles.select(F.col("member").alias("set_key")).distinct(), "set_key", "left_semi")
                     .groupBy("set_key").agg(first).select("set_key", "first.*"), "signs")

@@ -3,7 +3,9 @@ import re
 
 import numpy as np
 
-from marketlake.llm.jaccard_join import differing_bits, fine_bitmap, jaccard_classes, near_copy_classes, tile_keys
+from marketlake.llm.jaccard_join import (
+    BAND_BITS, _packed_tiles, _parts, _telling, _tile_members, differing_bits, fine_bitmap, jaccard_classes, near_copy_classes, tile_keys,
+)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -65,11 +67,27 @@ def test_bitmaps_never_exceed_the_difference():
         assert 0.7 * different <= differing_bits(fine_bitmap(x), fine_bitmap(y)) <= different
 
 
-def test_linked_sets_share_a_tile_at_any_percentage():
+def test_linked_sets_share_a_tile_that_neither_leaves():
     rng = np.random.default_rng(6)
     for percent in (50, 60, 75, 80, 90):
         for size in range(5, 60):
             for more in range(size + 1, size * 100 // percent + 1):
                 large = np.sort(rng.integers(0, 1 << 63, more, dtype=np.uint64))
                 small = np.sort(rng.permutation(large)[:size])
-                assert len(np.intersect1d(tile_keys(small, percent), tile_keys(large, percent))), (percent, size, more)
+                shared = np.intersect1d(tile_keys(small, percent), tile_keys(large, percent))
+                bands, times = np.unique(shared & np.uint64((1 << BAND_BITS) - 1), return_counts=True)
+                assert any(n > _parts(int(band), percent)[2] for band, n in zip(bands, times)), (percent, size, more)
+
+
+def test_unrelated_texts_with_a_common_passage_meet_in_no_tile(spark):
+    """Texts that share a tenth of their words, in numbers that would make many pairs."""
+    rng = random.Random(8)
+    passage = [f"p{i}" for i in range(60)]
+    rows = [(i, " ".join([*passage, *(f"w{rng.randrange(10**9)}" for _ in range(540))])) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    members = docs.select("text").mapInArrow(_packed_tiles(5, 80, 8), "bucket int, tiles binary, sets binary, counts binary").repartition(4, "bucket").mapInArrow(
+        _tile_members, "tile long, member long, leader long")
+    met = members.select("tile", "member").union(members.select("tile", "leader")).distinct().cache()
+    assert met.count() > 0
+    assert _telling(met, 80).count() < met.count() / 10
+    met.unpersist()
