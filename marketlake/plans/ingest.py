@@ -49,7 +49,7 @@ def replace_with_revisions(spark: SparkSession, revisions: DataFrame, table_path
     order = F.struct("trades", "created_at")
     both = stored.withColumn("_o", order).unionByName(incoming.withColumn("_o", order))
     newest = both.groupBy("symbol", "timestamp").agg(F.max_by(F.struct(*CANDLES.fieldNames()), "_o").alias("v"))
-    storage.replace_days(spark, newest.select("v.*"), table_path, CANDLE_SORT)
+    storage.write_days(newest.select("v.*"), table_path, CANDLE_SORT)
 
 
 def append_candles(spark: SparkSession, new_candles: DataFrame, table_path: str) -> DataFrame:
@@ -84,8 +84,8 @@ def sighted_candles(landed: DataFrame) -> DataFrame:
 def merge_candles(spark: SparkSession, sighted: DataFrame, path: str, folder: str) -> DataFrame:
     """Merge a load's first sightings into the table at ``path``: one is stored
     when its key is new, or replaces the stored one when it came earlier
-    (received_at, then position). New keys are appended; slices with
-    replacements are rewritten. Returns the load's sightings, which are kept
+    (received_at, then position). New keys are appended and slices with
+    replacements are rewritten, in one step. Returns the load's sightings, which are kept
     under ``folder`` with other intermediate tables."""
     sighted.write.parquet(f"{folder}/sighted")
     load = spark.read.schema(SIGHTED_CANDLES).parquet(f"{folder}/sighted")
@@ -96,13 +96,14 @@ def merge_candles(spark: SparkSession, sighted: DataFrame, path: str, folder: st
     keys = stored.select("symbol", "timestamp", "day", F.struct("received_at", "position").alias("place"))
     load.join(keys, ["symbol", "timestamp", "day"], "left").write.parquet(f"{folder}/compared")
     compared = spark.read.parquet(f"{folder}/compared")
-    storage.write_days(compared.filter(F.col("place").isNull()).select(*load.columns), path, CANDLE_SORT, mode="append")
+    new = compared.filter(F.col("place").isNull()).select(*load.columns)
     earlier = compared.filter(F.struct("received_at", "position") < F.col("place")).select(*load.columns)
     days = storage.touched_days(earlier)
-    if days:
-        kept = (storage.read_slices(spark, path, SIGHTED_CANDLES, days)
-                .join(earlier.select("symbol", "timestamp"), ["symbol", "timestamp"], "left_anti"))
-        storage.replace_days(spark, kept.unionByName(earlier), path, CANDLE_SORT)
+    kept = (storage.read_slices(spark, path, SIGHTED_CANDLES, days)
+            .join(earlier.select("symbol", "timestamp"), ["symbol", "timestamp"], "left_anti"))
+    inside = F.col("day").isin(days)
+    replaced = kept.unionByName(earlier).unionByName(new.filter(inside)) if days else None
+    storage.change_days(spark, path, CANDLE_SORT, replaced, new.filter(~inside))
     return load
 
 
@@ -261,7 +262,7 @@ def upsert_books(spark: SparkSession, new_books: DataFrame, table_path: str) ->
         stored = storage.read_slices(spark, table_path, MERGED_BOOKS, storage.touched_days(new))
         best = stored.unionByName(new).groupBy("symbol", "timestamp").agg(
             F.max_by(F.struct(*MERGED_BOOKS.fieldNames()[2:]), F.struct("last_update_id", "payload")).alias("v"))
-        storage.replace_days(spark, best.select("symbol", "timestamp", "v.*"), table_path, BOOK_SORT)
+        storage.write_days(best.select("symbol", "timestamp", "v.*"), table_path, BOOK_SORT)
 
 
 def _books_of(landed: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.decimals import percent_of
 from marketlake.operators import lifecycle as lc
-from marketlake.plans import ingest, processing
+from marketlake.plans import ingest, processing, storage
 from marketlake.schemas import (
     BOOKS, CANDLES, COLLECTOR_STATE, DEPTH_LANDINGS, KLINE_LANDINGS, ORDER_DETAILS, ORDER_LOGS, PROCESSED_EVENTS,
     SYSTEM_STATE,
@@ -30,9 +30,10 @@ def loaded(spark, name, loads, state):
     out = work_dir(spark, name)
     for rows in loads:
         ingest.ingest_klines_job(spark, spark.createDataFrame(rows, KLINE_LANDINGS), out, state, AS_OF)
-    return {t: sorted(map(str, spark.read.schema(schema).parquet(f"{out}/{t}").collect())) for t, schema in
-            (("candles", CANDLES), ("collector_state", COLLECTOR_STATE),
-             ("kline_rejects", "symbol string, received_at long, position int, reason string"))}
+    tables = {"candles": storage.read_days(spark, f"{out}/candles", CANDLES),
+              "collector_state": spark.read.schema(COLLECTOR_STATE).parquet(f"{out}/collector_state"),
+              "kline_rejects": spark.read.schema("symbol string, received_at long, position int, reason string").parquet(f"{out}/kline_rejects")}
+    return {name: sorted(map(str, table.collect())) for name, table in tables.items()}
 
 
 def test_kline_loads_in_any_order_give_the_same_tables(spark):
@@ -52,7 +53,7 @@ def test_an_older_book_never_replaces_a_newer_one(spark):
         out = work_dir(spark, "t-books")
         for i in order:
             ingest.ingest_depth_job(spark, spark.createDataFrame([rows[i]], DEPTH_LANDINGS), out)
-        kept = spark.read.schema(BOOKS).parquet(f"{out}/orderbook_data").collect()
+        kept = storage.read_days(spark, f"{out}/orderbook_data", BOOKS).collect()
         assert [(r.last_update_id, r.bids[0].price) for r in kept] == [(101, Decimal(3))]
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlake.operators import candles as candle_ops
@@ -71,3 +72,51 @@ def test_revision_mode_keeps_newest_revision(spark, small_root):
     got = storage.read_days(spark, table, CANDLES).select("symbol", "timestamp", "trades", "volume")
     want = ops.latest_revisions(sightings).select("symbol", "timestamp", "trades", "volume")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def day_rows(spark, *rows):
+    return spark.createDataFrame([(symbol, volume, dt.date(2026, 2, day)) for symbol, volume, day in rows], "symbol string, volume int, day date")
+
+
+def test_a_write_stopped_at_any_step_leaves_the_old_table(spark, monkeypatch):
+    table = f"{work_dir(spark, 'test-stopped')}/rows"
+    first = day_rows(spark, ("A", 1, 1), ("B", 2, 1), ("A", 3, 2))
+    storage.write_days(first, table, ["symbol"])
+    old = sorted(storage.read_days(spark, table, first.schema).collect())
+
+    def stopped(*_):
+        raise RuntimeError("stopped")
+
+    new = day_rows(spark, ("A", 9, 1))
+    fails_halfway = new.withColumn("volume", F.raise_error(F.lit("lost")).cast("int"))
+    for step in ("rows", "manifest"):
+        with monkeypatch.context() as patch:
+            if step == "manifest":
+                patch.setattr(storage, "_commit", stopped)
+            with pytest.raises(Exception, match="lost|stopped"):
+                storage.change_days(spark, table, ["symbol"], new if step == "manifest" else fails_halfway, day_rows(spark, ("C", 4, 3)))
+        assert sorted(storage.read_days(spark, table, first.schema).collect()) == old
+    storage.change_days(spark, table, ["symbol"], new, day_rows(spark, ("C", 4, 2)))
+    assert {(r.symbol, r.volume) for r in storage.read_days(spark, table, first.schema).collect()} == {("A", 9), ("A", 3), ("C", 4)}
+
+
+def test_versions_can_be_read_and_restored(spark):
+    table = f"{work_dir(spark, 'test-versions')}/rows"
+    first, second = day_rows(spark, ("A", 1, 1)), day_rows(spark, ("A", 2, 1))
+    storage.write_days(first, table, ["symbol"])
+    storage.write_days(second, table, ["symbol"])
+    storage.write_days(first.limit(0), table, ["symbol"])
+    assert storage.versions(spark, table) == [0, 1]
+    assert [[r.volume for r in storage.read_days(spark, table, first.schema, v).collect()] for v in (0, 1, None)] == [[1], [2], [2]]
+    storage.restore(spark, table, 0)
+    assert [r.volume for r in storage.read_days(spark, table, first.schema).collect()] == [1]
+    with pytest.raises(ValueError):
+        storage.read_days(spark, table, first.schema, 7)
+
+
+def test_two_writers_cannot_take_the_same_version(spark):
+    table = f"{work_dir(spark, 'test-writers')}/rows"
+    storage.write_days(day_rows(spark, ("A", 1, 1)), table, ["symbol"])
+    with pytest.raises(Exception, match="exists"):
+        storage._commit(spark, table, 0, {})
+    assert storage.slices_of(spark, table)
