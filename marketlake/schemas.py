@@ -24,6 +24,13 @@ KLINE_LANDINGS = T.StructType([
 
 DEPTH_LANDINGS = KLINE_LANDINGS
 
+FEED_MESSAGES = T.StructType([
+    T.StructField("message_id", T.LongType()),
+    T.StructField("sent_at", T.LongType()),
+    T.StructField("channel", T.StringType()),
+    T.StructField("value", T.StringType()),
+])
+
 ORDER_LOG_ARGS = T.StructType([
     T.StructField("order_id", T.LongType()),
     T.StructField("user", T.StringType()),
@@ -171,4 +178,6 @@ TABLE_SCHEMAS = {
     "system_state": SYSTEM_STATE,
     "collector_state": COLLECTOR_STATE,
     "subscriptions": SUBSCRIPTIONS,
+    "late_landings": KLINE_LANDINGS,
+    "feed_messages": FEED_MESSAGES,
 }

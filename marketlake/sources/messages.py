@@ -74,6 +74,64 @@ def read_messages(messages: DataFrame, kind: str = "candles") -> DataFrame:
         F.col("m.trades").alias("trades"))
 
 
+def _field(name: str, kind: str):
+    return F.try_variant_get("message", f"$.{name}", kind)
+
+
+def _is(name: str, *types: str):
+    """Whether a field has one of the JSON types."""
+    return F.schema_of_variant(_field(name, "variant")).rlike(f"^({'|'.join(types)})")
+
+
+def _parsed(messages: DataFrame, channel: str) -> DataFrame:
+    """The messages of one channel whose value is one JSON object. It is parsed
+    inside brackets, since the parser would not mind text behind an object."""
+    held = messages.filter(F.col("channel") == channel).withColumn(
+        "held", F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]"))))
+    only = F.try_variant_get("held", "$[1]", "variant").isNull()
+    return held.filter(only).withColumn("message", F.try_variant_get("held", "$[0]", "variant")).drop("held")
+
+
+def read_candle_feed(messages: DataFrame) -> DataFrame:
+    """Typed candle updates with their place in the feed (message_id, sent_at).
+
+    Read are the messages of the all-symbols channel that are a JSON object with a
+    text symbol, a whole-number timestamp and trade count, and six decimals, as
+    text or numbers, that fit decimal(20,8). Any other message is skipped, and one
+    sent again gives another row."""
+    prices = [_field(key, "string").try_cast(PRICE).alias(column) for key, column in zip(CANDLE_KEYS, CANDLE_FIELDS)]
+    whole = _is("symbol", "STRING") & _is("timestamp", "BIGINT") & _is("trades", "BIGINT")
+    for key in CANDLE_KEYS:
+        whole = whole & _is(key, "STRING", "BIGINT", "DECIMAL", "DOUBLE")
+    typed = _parsed(messages, f"candles:{ALL}").filter(whole).select(
+        "message_id", "sent_at", F.upper(F.trim(_field("symbol", "string"))).alias("symbol"),
+        _field("timestamp", "bigint").alias("timestamp"), *prices, _field("trades", "bigint").alias("trades"))
+    return typed.dropna(subset=CANDLE_FIELDS)
+
+
+def read_book_messages(messages: DataFrame) -> DataFrame:
+    """Typed order-book snapshots of the all-symbols channel.
+
+    A message counts if it is a JSON object with a text symbol, whole-number
+    timestamp and last_update_id, and arrays bids and asks in which every level
+    has a price and a quantity that fit decimal(20,8); one bad level drops it.
+    Levels keep their order, and a snapshot sent again gives another row."""
+    def levels(side: str):
+        return F.transform(_field(side, "array<variant>"), lambda level: F.named_struct(*(
+            part for name in ("price", "quantity") for part in (
+                F.lit(name), F.when(F.schema_of_variant(F.try_variant_get(level, f"$.{name}", "variant")).rlike("^(STRING|BIGINT|DECIMAL|DOUBLE)"),
+                                    F.try_variant_get(level, f"$.{name}", "string").try_cast(PRICE))))))
+
+    def whole(side: str):
+        return F.forall(side, lambda level: level["price"].isNotNull() & level["quantity"].isNotNull())
+
+    typed = _parsed(messages, f"orderbook:{ALL}").filter(
+        _is("symbol", "STRING") & _is("timestamp", "BIGINT") & _is("last_update_id", "BIGINT")).select(
+        "message_id", F.upper(F.trim(_field("symbol", "string"))).alias("symbol"), _field("timestamp", "bigint").alias("timestamp"),
+        _field("last_update_id", "bigint").alias("last_update_id"), levels("bids").alias("bids"), levels("asks").alias("asks"))
+    return typed.filter(whole("bids") & whole("asks"))
+
+
 def normalized_subscriptions(subscriptions: DataFrame) -> DataFrame:
     """Distinct subscriptions with defaults applied: symbol 'all' (others
     upper-cased), timeframe '1', type 'candles'; invalid timeframes dropped."""
