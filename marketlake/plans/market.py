@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from marketlake.functions import decimals
 from marketlake.operators import books as book_ops
 from marketlake.operators import candles as candle_ops
+from marketlake.operators import histories
 from marketlake.operators import prices as price_ops
 from marketlake.sources import landings
 from marketlake.tables import read_table
@@ -43,8 +44,19 @@ def stored_books(spark: SparkSession, root: str) -> DataFrame:
     return book_ops.latest_per_key(landings.depth_snapshots(depth_landings(spark, root), keep_payload=True))
 
 
+def candle_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of missing minutes in each symbol's stored candles."""
+    return histories.candle_gaps(stored_candles(spark, root))
+
+
 # ---------------------------------------------------------------- sources
 
+def read_book_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Typed order-book snapshots of the message feed."""
+    from marketlake.sources.messages import read_book_messages as decode
+    return decode(read_table(spark, root, "feed_messages"))
+
+
 def read_klines(spark: SparkSession, root: str) -> DataFrame:
     """Typed bar sightings of every kline landing."""
     return landings.read_klines(kline_landings(spark, root))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.codes import order_type_name, public_type_name
 from marketlake.functions.decimals import scale_base_units
 from marketlake.functions.export import export_orders as render_orders
+from marketlake.operators import histories
 from marketlake.operators import lifecycle as lc
 from marketlake.operators import orders as ops
 from marketlake.schemas import PROCESSED_EVENTS
@@ -44,6 +45,16 @@ def audit_trail(spark: SparkSession, root: str) -> DataFrame:
     return lc.order_audit_trail(flat_logs(spark, root), details(spark, root))
 
 
+def daily_order_status(spark: SparkSession, root: str) -> DataFrame:
+    """How many orders stood in each status at the end of every day."""
+    return histories.daily_order_status(flat_logs(spark, root), details(spark, root))
+
+
+def order_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose event history is impossible or suspicious."""
+    return histories.order_anomalies(flat_logs(spark, root))
+
+
 # ---------------------------------------------------------------- logs
 
 def read_order_logs(spark: SparkSession, root: str, from_block: int = 48_100_000,
