@@ -48,8 +48,22 @@ def is_integer_text(text: Column) -> Column:
     return F.coalesce(text.rlike(_INTEGER_TEXT), F.lit(False))
 
 
+def _only_document(kind: str, is_whole=lambda document: F.lit(True)) -> Column:
+    """The payload as JSON of type ``kind``, or NULL if it is anything else. It is
+    parsed as part of a larger object, since the parser would not mind text behind
+    it. The filter around the parser keeps Spark from parsing a payload twice."""
+    whole = F.concat(F.lit('{"documents": ['), quote_bare_numbers(F.col("payload")), F.lit('], "closed": true}'))
+    parsed = F.from_json(whole, f"struct<documents: array<{kind}>, closed: boolean>")
+    alone = F.filter(F.array(parsed), lambda p: p["closed"] & (F.size(p["documents"]) == 1) & is_whole(F.get(p["documents"], 0)))
+    return F.get(F.get(alone, 0)["documents"], 0)
+
+
 # ---------------------------------------------------------------- klines
 
+def _bars() -> Column:
+    return _only_document("array<array<string>>", lambda bars: F.forall(bars, lambda bar: bar.isNotNull()))
+
+
 def kline_cells(landings: DataFrame, keep_payload: bool = False) -> DataFrame:
     """One row per bar of every landing whose payload is an array of arrays.
 
@@ -60,7 +74,7 @@ def kline_cells(landings: DataFrame, keep_payload: bool = False) -> DataFrame:
     parsed = landings.select(
         normalize_symbol("symbol").alias("symbol"), "received_at",
         *(["payload"] if keep_payload else []),
-        F.from_json(quote_bare_numbers(F.col("payload")), "array<array<string>>").alias("bars"),
+        _bars().alias("bars"),
     )
     extra = ["payload"] if keep_payload else []
     return _explode_bars(parsed, ["symbol", "received_at", *extra])
@@ -134,7 +148,7 @@ def ranked_kline_sightings(landings: DataFrame) -> DataFrame:
               .select(*keys, "payload", F.coalesce("place", F.lit(1)).alias("payload_rank")))
     parsed = ranked.select(
         "symbol", "received_at", "payload_rank",
-        F.from_json(quote_bare_numbers(F.col("payload")), "array<array<string>>").alias("bars"))
+        _bars().alias("bars"))
     cells = _explode_bars(parsed, ["symbol", "received_at", "payload_rank"])
     return (cells.filter(_bar_problem(F.col("bar")).isNull())
             .select("symbol", "received_at", "position", "payload_rank", *_bar_columns(F.col("bar"))))
@@ -149,7 +163,7 @@ def kline_rejects(landings: DataFrame) -> DataFrame:
     """
     parsed = landings.select(
         normalize_symbol("symbol").alias("symbol"), "received_at",
-        F.from_json(quote_bare_numbers(F.col("payload")), "array<array<string>>").alias("bars"))
+        _bars().alias("bars"))
     bad_payload = parsed.filter(F.col("bars").isNull()).select(
         "symbol", "received_at", F.lit(None).cast("int").alias("position"),
         F.lit("bad_payload").alias("reason"))
@@ -172,6 +186,7 @@ def kline_cell_text(landings: DataFrame, position: int) -> DataFrame:
 
 # ---------------------------------------------------------------- depth
 
+_BARE_UPDATE_ID = r'"lastUpdateId"\s*:\s*-?[0-9]+\s*[,}]'
 _DEPTH_SCHEMA = "struct<lastUpdateId:string, bids:array<array<string>>, asks:array<array<string>>>"
 
 
@@ -188,11 +203,11 @@ def _typed_levels(side: Column) -> Column:
 
 def _depth_parsed(landings: DataFrame, keep_payload: bool) -> DataFrame:
     keys = F.json_object_keys("payload")
-    doc = F.from_json(quote_bare_numbers(F.col("payload")), _DEPTH_SCHEMA)
+    doc = _only_document(_DEPTH_SCHEMA)
     return landings.select(
         normalize_symbol("symbol").alias("symbol"), "received_at",
         *(["payload"] if keep_payload else []),
-        keys.alias("keys"), doc.alias("doc"))
+        keys.alias("keys"), doc.alias("doc"), F.col("payload").rlike(_BARE_UPDATE_ID).alias("has_id"))
 
 
 def _side(name: str) -> Column:
@@ -204,7 +219,7 @@ def _depth_problem() -> Column:
     update_id = F.col("doc.lastUpdateId")
     sides_ok = F.coalesce(_valid_levels(_side("bids")) & _valid_levels(_side("asks")), F.lit(False))
     return (F.when(F.col("keys").isNull() | F.col("doc").isNull(), F.lit("bad_json"))
-            .when(~is_integer_text(update_id) | update_id.try_cast("bigint").isNull(), F.lit("no_update_id"))
+            .when(~F.col("has_id") | ~is_integer_text(update_id) | update_id.try_cast("bigint").isNull(), F.lit("no_update_id"))
             .when(~sides_ok, F.lit("bad_level")))
 
 

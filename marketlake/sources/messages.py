@@ -84,12 +84,12 @@ def _is(name: str, *types: str):
 
 
 def _parsed(messages: DataFrame, channel: str) -> DataFrame:
-    """The messages of one channel whose value is one JSON object. It is parsed
-    inside brackets, since the parser would not mind text behind an object."""
-    held = messages.filter(F.col("channel") == channel).withColumn(
-        "held", F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]"))))
-    only = F.try_variant_get("held", "$[1]", "variant").isNull()
-    return held.filter(only).withColumn("message", F.try_variant_get("held", "$[0]", "variant")).drop("held")
+    """The messages of one channel whose value is one JSON document. It is parsed
+    as part of a larger object, since the parser would not mind text behind it."""
+    whole = F.concat(F.lit('{"documents": ['), "value", F.lit('], "closed": true}'))
+    held = messages.filter(F.col("channel") == channel).withColumn("held", F.try_parse_json(whole))
+    alone = F.try_variant_get("held", "$.closed", "boolean") & F.try_variant_get("held", "$.documents[1]", "variant").isNull()
+    return held.filter(alone).withColumn("message", F.try_variant_get("held", "$.documents[0]", "variant")).drop("held")
 
 
 def read_candle_feed(messages: DataFrame) -> DataFrame:

@@ -108,3 +108,23 @@ def test_numbers_inside_text_cells_cost_only_their_cell(spark):
     text = r'{"a\"1,2,": [0.00012459, -1e5], "b": "x:3,"}'
     quoted = spark.range(1).select(quote_bare_numbers(F.lit(text)).alias("t")).first().t
     assert quoted == r'{"a\"1,2,": ["0.00012459", "-1e5"], "b": "x:3,"}'
+
+
+def test_payloads_that_are_not_wholly_json_give_no_bars(spark):
+    """Payloads made up for the test."""
+    good = '["60000", "1", "1", "1", "1", "1", 119999, "1", 1, "1", "1", "0"]'
+    bad = [f"[{good}] stray", f"[{good}, null]", f"[{good}],[{good}]", f"[{good}]]", f"{{{good}}}", "null", ""]
+    landed = kline_frame(spark, [("AA", i, payload) for i, payload in enumerate([f" [{good}]\n", "[]", *bad])])
+    assert [r.received_at for r in landings.read_klines(landed).collect()] == [0]
+    assert [r.received_at for r in landings.ranked_kline_sightings(landed).collect()] == [0]
+    rejects = landings.kline_rejects(landed).collect()
+    assert sorted((r.received_at, r.reason) for r in rejects) == [(i, "bad_payload") for i in range(2, 2 + len(bad))]
+
+
+def test_books_need_a_whole_object_and_a_number_as_update_id(spark):
+    """Payloads made up for the test."""
+    good = '{"lastUpdateId": 7, "bids": [["1", "2"]], "asks": []}'
+    bad = {f"{good} x": "bad_json", f"{good}{good}": "bad_json", f"[{good}]": "bad_json", good.replace("7", '"7"'): "no_update_id", good.replace("7", "7.5"): "no_update_id"}
+    landed = kline_frame(spark, [("AA", i, payload) for i, payload in enumerate([good, *bad])])
+    assert [r.last_update_id for r in landings.read_depth(landed).collect()] == [7]
+    assert [r.reason for r in landings.depth_rejects(landed).orderBy("received_at").collect()] == list(bad.values())

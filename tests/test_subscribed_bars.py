@@ -74,7 +74,7 @@ def test_a_bar_is_sent_open_then_closed_then_corrected(spark):
 
 def test_only_whole_candle_messages_count(spark):
     good = update(0, 1, "1.5E+1")
-    bad = [good + " x", good + "," + good, good[:-1], "", "null", "[]", f"[{good}]", update(0, "1", 5), update(0, 1.5, 5), update(0, 1, "NaN"),
+    bad = [good + " x", good + "]", good + "}", good + "," + good, good[:-1], "", "null", "[]", f"[{good}]", update(0, "1", 5), update(0, 1.5, 5), update(0, 1, "NaN"),
            update(0, 1, 5, close=None), update(0, 1, 5, high="9" * 13), update(0, 1, 5, timestamp="1"), update(0, 1, 5, symbol=7), update(0, 1, 5, low=True)]
     rows = read_candle_feed(spark.createDataFrame(feed([good, *bad, update(1, 2, 5, open=2.25)]), FEED_MESSAGES)).collect()
     assert [(r.message_id, r.open_price) for r in rows] == [(0, 15), (len(bad) + 1, Decimal("2.25"))]
