@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from marketlake.plans import ingest, market, orders, processing, quality, streams
+from marketlake.plans import corrections, ingest, market, orders, processing, quality, reports, streams
 
-MODULES = (market, orders, ingest, processing, quality, streams)
+MODULES = (market, orders, ingest, corrections, processing, quality, reports, streams)
 
 
 def available() -> dict:
