@@ -132,20 +132,21 @@ def ranked_kline_sightings(landings: DataFrame) -> DataFrame:
     """``read_klines`` plus ``payload_rank``: the rank of the landing's payload
     text, by bytes, among landings of the same symbol and receive time.
 
-    The rank is the last tie-break between sightings of one minute. Only
-    payloads that share symbol and receive time with a different one are
-    sorted; digests find them, so no other payload is shuffled.
+    The rank is the last tie-break between sightings of one minute. Payload texts
+    are compared only where a symbol and receive time repeat, which their two
+    columns tell; unless such texts differ, all ranks are 1.
     """
     keys = ["symbol", "received_at"]
     digest = F.sha2("payload", 256)
     landed = landings.select(normalize_symbol("symbol").alias("symbol"), "received_at", "payload")
-    tied = sized_side(landed.groupBy(*keys).agg(F.min(digest).alias("low"), F.max(digest).alias("high"))
-                      .filter("low < high").select(*keys))
+    repeated = sized_side(landed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(*keys))
     by_text = F.dense_rank().over(Window.partitionBy(*keys).orderBy("payload"))
-    ranks = sized_side(landed.join(tied, keys, "left_semi")
-                       .select(*keys, digest.alias("digest"), by_text.alias("place")).distinct())
-    ranked = (landed.withColumn("digest", digest).join(ranks, [*keys, "digest"], "left")
-              .select(*keys, "payload", F.coalesce("place", F.lit(1)).alias("payload_rank")))
+    later = sized_side(landed.join(repeated, keys, "left_semi").select(*keys, digest.alias("digest"), by_text.alias("place"))
+                       .filter("place > 1").distinct())
+    ranked = landed.withColumn("payload_rank", F.lit(1))
+    if not later.isEmpty():
+        ranked = (landed.withColumn("digest", digest).join(later, [*keys, "digest"], "left")
+                  .select(*keys, "payload", F.coalesce("place", F.lit(1)).alias("payload_rank")))
     parsed = ranked.select(
         "symbol", "received_at", "payload_rank",
         _bars().alias("bars"))
