@@ -62,3 +62,25 @@ def test_surrogates_never_run_out(spark):
     new = with_surrogates(docs, "key")
     assert new.distinct().count() == docs.count() == 70_676
     assert new.join(docs, "text").count() == 0
+
+
+def test_one_identity_in_many_spellings(spark):
+    # People, addresses and numbers are made up for the test.
+    rows = ["Mr Smith, Mr. Smith and (Smith)", "(212) 555-0134; 212-555-0134; +1 212.555.0134", "a.b@x.com A.B@X.com", "John Carter left. Then Carter's Carterfield",
+            "4111 1111 1111 1111, 4111-1111-1111-1111", "+49 30 1234567; 030 1234567; 0049 30 1234567", "Best regards,\nLaura Smith", "Smith and Carter alone",
+            "Меня зовут Анна Петрова. Петрова", "Mrs Carter and Mr John Smith"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    new = {r.doc_id: r.text for r in with_surrogates(docs, "key").collect()}
+    smith = re.fullmatch(r"Mr (\w+), Mr\. (\1) and \((\1)\)", new[0])[1]
+    digits = [re.sub(r"\D", "", x)[-10:] for x in new[1].split(";")]
+    assert len(set(digits)) == 1 and digits[0] != "2125550134" and re.fullmatch(r"\(\d{3}\) \d{3}-\d{4}; \d{3}-\d{3}-\d{4}; \+1 \d{3}\.\d{3}\.\d{4}", new[1])
+    low, high = new[2].split()
+    assert low.upper().removesuffix(".COM") == high.removesuffix(".com").removesuffix(".COM") and low != "a.b@x.com"
+    john, carter = re.fullmatch(r"([A-Z][a-z]+o) ([A-Z][a-z]+) left\. Then (?:\2)'s Carterfield", new[3]).groups()
+    first, second = new[4].split(", ")
+    assert first.replace(" ", "") == second.replace("-", "") and luhn(first) == 0
+    assert re.fullmatch(r"\+49 (\d\d \d{7}); 0\1; 0049 \1", new[5])
+    assert re.fullmatch(rf"Best regards,\n[A-Z][a-z]+a {smith}", new[6])
+    assert new[7] == rows[7]
+    assert re.fullmatch(r"Меня зовут [А-Я][а-я]+а ([А-Я][а-я]+)\. \1", new[8])
+    assert new[9] == f"Mrs {carter} and Mr {john} {smith}" and len({smith, carter, john, "Smith", "Carter", "John"}) == 6
