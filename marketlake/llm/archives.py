@@ -1,6 +1,6 @@
 """Web pages written to and read from WARC archives.
 
-Pages are sorted by id into shards whose bounds follow from the data, and each
+Pages are sorted by id into shards of about equal size, whatever their ids, and each
 shard is written record by record to gzipped files that roll over at a given
 size. Headers and digests are made anew from the payloads, and every field is
 a function of the page, so a repeated run writes the same bytes. Of pages with
@@ -22,6 +22,8 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,7 +33,9 @@ from marketlake.llm.storage import partitions, written
 from marketlake.session import work_dir
 from marketlake.tables import read_table
 
-BINS = 10_000
+# Shards grow beyond their usual size where there would be more.
+MOST_SHARDS = 10_000
+RECORD_BYTES = 500  # headers of a record, about
 GZIP_LEVEL = 4
 BATCH_BYTES = 8_000_000
 MANIFEST = "path string, shard long, n_records long, n_bytes long"
@@ -117,6 +121,22 @@ def _written_files(folder: str, file_bytes: int, date: str) -> Callable:
     return run
 
 
+def shard_bounds(sizes: DataFrame, shard_bytes: int) -> np.ndarray:
+    """The page ids at which new shards begin, so that each holds about
+    ``shard_bytes`` of ``sizes`` (page_id, size), however ids are spread. They follow
+    from running sums over all ids in order, not from a sample, so that a repeated
+    run gives the same shards."""
+    one = sizes.where("page_id is not null").groupBy("page_id").agg(F.sum(F.col("size") + RECORD_BYTES).alias("size"))
+    dealt = written(one.repartitionByRange("page_id").withColumn("part", F.spark_partition_id()), "sizes")
+    parts = dealt.groupBy("part").agg(F.sum("size").alias("total"))
+    total = parts.agg(F.sum("total")).first()[0] or 0
+    step = max(shard_bytes, -(-total // MOST_SHARDS))
+    offsets = parts.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("offset"))  # a row per partition
+    before = F.col("offset") + F.sum("size").over(Window.partitionBy("part").orderBy("page_id")) - F.col("size")
+    starts = dealt.join(offsets, "part").withColumn("shard", F.floor(before / step)).groupBy("shard").agg(F.min("page_id").alias("start"))
+    return np.array(sorted(r.start for r in starts.where("shard > 0").collect()), np.int64)
+
+
 def write_pages(pages: DataFrame, folder: str, shard_bytes: int = 16_000_000, file_bytes: int = 100_000_000,
                 revisit_bytes: int = 1000, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """Write ``pages`` (page_id, url, html; other columns are ignored) to new
@@ -134,17 +154,16 @@ def write_pages(pages: DataFrame, folder: str, shard_bytes: int = 16_000_000, fi
               .agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1 and refers_to is not null"))
     revisits = short.join(shared, "digest").where(~F.col("page_id").eqNullSafe(F.col("refers_to"))).select("page_id", "digest", "refers_to").distinct()
 
-    low, high = short.agg(F.min("page_id"), F.max("page_id")).first()
-    width = max(1, -(-((high or 0) - (low or 0) + 1) // BINS))
-    place = F.coalesce(F.floor((F.col("page_id") - (low or 0)) / width), F.lit(0)).cast("long")
-    before = F.sum("size").over(Window.orderBy("bin")) - F.col("size")  # a row per bin
-    shards = (short.groupBy(place.alias("bin")).agg(F.sum(F.col("size") + 500).alias("size"))
-              .select("bin", F.floor(before / shard_bytes).cast("long").alias("shard")))
+    bounds = shard_bounds(short, shard_bytes)
+
+    @F.pandas_udf("long")
+    def shard_of(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(bounds, ids.to_numpy(np.int64), side="right"))
+
     rows = pages.withColumns({"digest": F.lit(None).cast("string"), "refers_to": F.lit(None).cast("long")}).unionByName(
         revisits, allowMissingColumns=True)
-    dealt = (rows.withColumn("bin", place).join(F.broadcast(shards), "bin").drop("bin")
-             .repartition(partitions(pages), "shard")
-             .sortWithinPartitions("shard", "page_id", F.col("refers_to").isNull(), "url", F.octet_length("html")))
+    dealt = (rows.withColumn("shard", F.when(F.col("page_id").isNull(), 0).otherwise(shard_of(F.coalesce("page_id", F.lit(-2 ** 63))))).repartition(partitions(pages), "shard")
+             .sortWithinPartitions("shard", "page_id", F.col("refers_to").isNull(), "url", "html"))
     _make_folder(folder)
     return written(dealt.mapInArrow(_written_files(folder, file_bytes, date), MANIFEST), "manifest")
 

@@ -30,6 +30,14 @@ def test_round_trip(spark, tmp_path):
     assert content == {p.name: p.read_bytes() for p in tmp_path.glob("again/*")}
 
 
+def test_a_far_id_changes_no_other_shard(spark, tmp_path):
+    pages = spark.range(2000).selectExpr("id AS page_id", "'u' AS url", "repeat(cast(id AS string), 100) AS html")
+    far = spark.createDataFrame([(2 ** 60 + i, "u", "far") for i in range(2)] + [(-2 ** 62, "u", "x")], pages.schema)
+    near = {(r.path[-19:], r.n_records) for r in write_pages(pages, f"file://{tmp_path}/near", shard_bytes=50_000).collect()}
+    both = {(r.path[-19:], r.n_records) for r in write_pages(pages.union(far), f"file://{tmp_path}/far", shard_bytes=50_000).collect()}
+    assert len(near) == len(both) > 10 and max(n for _, n in both) <= max(n for _, n in near) + 3
+
+
 def test_no_pages(spark, tmp_path):
     df = spark.createDataFrame([], "page_id long, url string, html string")
     assert read_pages(write_pages(df, f"file://{tmp_path}/a"), f"file://{tmp_path}/a").count() == 0
