@@ -55,8 +55,9 @@ INTRODUCTIONS = ["my name is", "My name is", "signed by", "Signed by", "Sincerel
                  "Je m'appelle", "je m'appelle", "Me llamo", "me llamo", "Меня зовут", "меня зовут"]
 _WORD, _START, _END = r"\p{Lu}\p{Ll}+", r"(?<![\p{L}\p{N}-])", r"(?![\p{L}\p{N}-])"
 _TITLE = rf"(?:{'|'.join(FEMALE_TITLES + MALE_TITLES)})\.? "
-NAME = (rf"{_START}{_TITLE}{_WORD}(?: {_WORD})?|{_START}(?:{'|'.join(FEMALE_NAMES + MALE_NAMES)}) {_WORD}{_END}"
-        rf"|(?<=(?:{'|'.join(INTRODUCTIONS)})\s){_WORD}(?: {_WORD})?")
+# The capital letter is looked for first: few places of a text have one.
+NAME = (rf"(?=\p{{Lu}})(?:{_START}(?:{_TITLE}{_WORD}(?: {_WORD})?|(?:{'|'.join(FEMALE_NAMES + MALE_NAMES)}) {_WORD}{_END})"
+        rf"|(?<=(?:{'|'.join(INTRODUCTIONS)})\s){_WORD}(?: {_WORD})?)")
 ENTITY = "|".join([*KINDS.values(), NAME])
 
 ONSETS = ["b", "d", "f", "g", "k", "l", "m", "n", "p", "r", "s", "t", "v", "z"]
@@ -197,11 +198,15 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """The rows of ``docs``, all columns, with personal data in ``text``
     replaced. Null and empty texts stay as they are, and equal texts stay
     equal, whatever their other columns."""
-    named = F.filter("found", lambda x: ~x.rlike(r"[\d@]"))
-    surnames = F.array_distinct(F.transform(named, lambda x: F.regexp_extract(x, r"\S+$", 0)))
-    texts = (docs.select("text", F.xxhash64("text").alias("text_key"), F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)).alias("found"))
-             .where(F.size("found") > 0).withColumn("surnames", surnames)
-             .withColumn("found", F.when(F.size("surnames") > 0, F.regexp_extract_all("text", _pattern(F.col("surnames")), F.lit(0))).otherwise(F.col("found"))))
+    def with_mentions(found: Column) -> Column:
+        names = F.filter(found, lambda x: ~x.rlike(r"[\d@]"))
+        surnames = F.array_distinct(F.transform(names, lambda x: F.regexp_extract(x, r"\S+$", 0)))
+        every = F.when(F.size(names) > 0, F.regexp_extract_all("text", _pattern(surnames), F.lit(0))).otherwise(found)
+        return F.struct(every.alias("found"), surnames.alias("surnames"))
+
+    # Through the array, each text is searched once, not for every use of the result.
+    once = F.transform(F.array(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))), with_mentions)
+    texts = docs.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("text_key"), F.inline(once)).where(F.size("found") > 0)
     found = written(texts.groupBy("text_key").agg(F.first(F.struct("found", "surnames")).alias("t"))
                     .select("text_key", "t.surnames", F.posexplode("t.found").alias("place", "value")), "entities")
     values = written(found.select("value").distinct().withColumn("kind", _kind(F.col("value")))
