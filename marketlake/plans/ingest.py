Parse landings once in the continuous market load (stream_market_ingest)

Symptom: Each batch of landings parsed its payloads two or three times and read the stored tables back to find out what to publish.
Evidence: Over 0.07 GB the load read 4,333,000 rows and took 1,497 CPU seconds a GB, mostly in parsing for bars, books and twice for rejects; 445 MB were shuffled.
Fix: A batch keeps its landings with the parsed payload, from which rows and rejects are taken. A first load is written to its table without a copy, and merges tell which rows they stored, so that publishing needs no join with the table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2096 -> 1311 s, shuffle 4.35 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 5.90 -> 3.74 GB, longest task 46 -> 27 s, peak JVM execution memory of a task 273 -> 271 MB; at 6 GB of input CPU 8119 -> 4735 s, shuffle 26.15 -> 16.95 GB, spill 17.88 -> 14.70 GB, read 35.28 -> 22.33 GB, longest task 149 -> 37 s, peak JVM execution memory of a task 1258 -> 1485 MB; with hot keys, at 1 GB of input CPU 2318 -> 1187 s, shuffle 4.35 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 5.90 -> 3.74 GB, longest task 49 -> 21 s, peak JVM execution memory of a task 273 -> 271 MB.

@@ -85,13 +85,14 @@ def merge_candles(spark: SparkSession, sighted: DataFrame, path: str, folder: st
     """Merge a load's first sightings into the table at ``path``: one is stored
     when its key is new, or replaces the stored one when it came earlier
     (received_at, then position). New keys are appended and slices with
-    replacements are rewritten, in one step. Returns the load's sightings, which are kept
-    under ``folder`` with other intermediate tables."""
+    replacements are rewritten, in one step. Returns the load's sightings, with
+    ``is_stored``: whether the table now holds them. A first load is read from the
+    table itself, others from ``folder``, which keeps the intermediate tables."""
+    if not storage.table_exists(spark, path):
+        storage.write_days(sighted, path, CANDLE_SORT, mode="append")
+        return storage.read_days(spark, path, SIGHTED_CANDLES).withColumn("is_stored", F.lit(True))
     sighted.write.parquet(f"{folder}/sighted")
     load = spark.read.schema(SIGHTED_CANDLES).parquet(f"{folder}/sighted")
-    if not storage.table_exists(spark, path):
-        storage.write_days(load, path, CANDLE_SORT, mode="append")
-        return load
     stored = storage.read_slices(spark, path, SIGHTED_CANDLES, storage.touched_days(load))
     keys = stored.select("symbol", "timestamp", "day", F.struct("received_at", "position").alias("place"))
     load.join(keys, ["symbol", "timestamp", "day"], "left").write.parquet(f"{folder}/compared")
@@ -104,7 +105,8 @@ def merge_candles(spark: SparkSession, sighted: DataFrame, path: str, folder: st
     inside = F.col("day").isin(days)
     replaced = kept.unionByName(earlier).unionByName(new.filter(inside)) if days else None
     storage.change_days(spark, path, CANDLE_SORT, replaced, new.filter(~inside))
-    return load
+    is_stored = F.col("place").isNull() | (F.struct("received_at", "position") <= F.col("place"))
+    return compared.select(*load.columns, is_stored.alias("is_stored"))
 
 
 def add_rejects(rejects: DataFrame, path: str) -> None:
@@ -248,21 +250,25 @@ def write_timeseries(spark: SparkSession, root: str,
 
 # ---------------------------------------------------------------- books
 
-def upsert_books(spark: SparkSession, new_books: DataFrame, table_path: str) -> None:
+def upsert_books(spark: SparkSession, new_books: DataFrame, table_path: str, folder: str) -> DataFrame:
     """Merge snapshots into the book table: of two with the same key, the one
     with the greatest update id stays, then the one whose payload text sorts
     last, whichever was loaded first. Only the day slices receiving rows are
-    rewritten, from a staged copy."""
-    with scratch(spark, "books-new") as folder:
-        new_books.select(*MERGED_BOOKS.fieldNames()).write.parquet(f"{folder}/new")
-        new = spark.read.schema(MERGED_BOOKS).parquet(f"{folder}/new")
-        if not storage.table_exists(spark, table_path):
-            storage.write_days(new, table_path, BOOK_SORT)
-            return
-        stored = storage.read_slices(spark, table_path, MERGED_BOOKS, storage.touched_days(new))
-        best = stored.unionByName(new).groupBy("symbol", "timestamp").agg(
-            F.max_by(F.struct(*MERGED_BOOKS.fieldNames()[2:]), F.struct("last_update_id", "payload")).alias("v"))
-        storage.write_days(best.select("symbol", "timestamp", "v.*"), table_path, BOOK_SORT)
+    rewritten, from a copy under ``folder``. Returns those of the new snapshots that
+    the table now holds."""
+    new_books = new_books.select(*MERGED_BOOKS.fieldNames())
+    if not storage.table_exists(spark, table_path):
+        storage.write_days(new_books, table_path, BOOK_SORT)
+        return storage.read_days(spark, table_path, MERGED_BOOKS)
+    new_books.write.parquet(f"{folder}/new")
+    new = spark.read.schema(MERGED_BOOKS).parquet(f"{folder}/new")
+    days = storage.touched_days(new)
+    stored = storage.read_slices(spark, table_path, MERGED_BOOKS, days)
+    best = stored.unionByName(new).groupBy("symbol", "timestamp").agg(
+        F.max_by(F.struct(*MERGED_BOOKS.fieldNames()[2:]), F.struct("last_update_id", "payload")).alias("v"))
+    storage.write_days(best.select("symbol", "timestamp", "v.*"), table_path, BOOK_SORT)
+    same = ["symbol", "timestamp", "last_update_id", "payload"]
+    return storage.read_slices(spark, table_path, MERGED_BOOKS, days).join(new.select(*same), same, "left_semi")
 
 
 def _books_of(landed: DataFrame) -> DataFrame:
@@ -273,7 +279,8 @@ def ingest_depth_job(spark: SparkSession, landed: DataFrame, table_root: str) ->
     """Parse depth landings, merge them into ``<table_root>/orderbook_data``
     and quarantine dropped snapshots in ``<table_root>/depth_rejects``. Loads
     may come in any order, overlap, or be run again."""
-    upsert_books(spark, _books_of(landed), f"{table_root}/orderbook_data")
+    with scratch(spark, "depth") as folder:
+        upsert_books(spark, _books_of(landed), f"{table_root}/orderbook_data", folder)
     add_rejects(landings.depth_rejects(landed), f"{table_root}/depth_rejects")
 
 
@@ -296,8 +303,9 @@ def upsert_books_example(spark: SparkSession, root: str) -> DataFrame:
     earlier on; the table equals a load of everything."""
     landed = depth_landings(spark, root)
     table = f"{work_dir(spark, 'upsert-books')}/orderbook_data"
-    upsert_books(spark, _books_of(landed.filter(F.col("received_at") < SPLIT_MS)), table)
-    upsert_books(spark, _books_of(landed.filter(F.col("received_at") >= OVERLAP_FROM_MS)), table)
+    for part in (F.col("received_at") < SPLIT_MS, F.col("received_at") >= OVERLAP_FROM_MS):
+        with scratch(spark, "depth") as folder:
+            upsert_books(spark, _books_of(landed.filter(part)), table, folder)
     return storage.read_days(spark, table, BOOKS)
 
 

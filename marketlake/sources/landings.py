@@ -60,8 +60,15 @@ def _only_document(kind: str, is_whole=lambda document: F.lit(True)) -> Column:
 
 # ---------------------------------------------------------------- klines
 
-def _bars() -> Column:
-    return _only_document("array<array<string>>", lambda bars: F.forall(bars, lambda bar: bar.isNotNull()))
+def parsed_klines(landings: DataFrame) -> DataFrame:
+    """Kline landings with their payload parsed into ``bars``. A job that reads
+    its landings several times writes this once: the functions below take ``bars``
+    from landings that have it, and parse the payload of others."""
+    return landings.withColumn("bars", _only_document("array<array<string>>", lambda bars: F.forall(bars, lambda bar: bar.isNotNull())))
+
+
+def _with_bars(landings: DataFrame) -> DataFrame:
+    return landings if "bars" in landings.columns else parsed_klines(landings)
 
 
 def kline_cells(landings: DataFrame, keep_payload: bool = False) -> DataFrame:
@@ -71,10 +78,10 @@ def kline_cells(landings: DataFrame, keep_payload: bool = False) -> DataFrame:
     cells as text; a JSON number keeps its literal). Landings whose payload
     is not an array of arrays have ``bars`` NULL and give no row here.
     """
-    parsed = landings.select(
+    parsed = _with_bars(landings).select(
         normalize_symbol("symbol").alias("symbol"), "received_at",
         *(["payload"] if keep_payload else []),
-        _bars().alias("bars"),
+        "bars",
     )
     extra = ["payload"] if keep_payload else []
     return _explode_bars(parsed, ["symbol", "received_at", *extra])
@@ -138,7 +145,7 @@ def ranked_kline_sightings(landings: DataFrame) -> DataFrame:
     """
     keys = ["symbol", "received_at"]
     digest = F.sha2("payload", 256)
-    landed = landings.select(normalize_symbol("symbol").alias("symbol"), "received_at", "payload")
+    landed = _with_bars(landings).select(normalize_symbol("symbol").alias("symbol"), "received_at", "payload", "bars")
     repeated = sized_side(landed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(*keys))
     by_text = F.dense_rank().over(Window.partitionBy(*keys).orderBy("payload"))
     later = sized_side(landed.join(repeated, keys, "left_semi").select(*keys, digest.alias("digest"), by_text.alias("place"))
@@ -146,11 +153,8 @@ def ranked_kline_sightings(landings: DataFrame) -> DataFrame:
     ranked = landed.withColumn("payload_rank", F.lit(1))
     if not later.isEmpty():
         ranked = (landed.withColumn("digest", digest).join(later, [*keys, "digest"], "left")
-                  .select(*keys, "payload", F.coalesce("place", F.lit(1)).alias("payload_rank")))
-    parsed = ranked.select(
-        "symbol", "received_at", "payload_rank",
-        _bars().alias("bars"))
-    cells = _explode_bars(parsed, ["symbol", "received_at", "payload_rank"])
+                  .select(*keys, "bars", F.coalesce("place", F.lit(1)).alias("payload_rank")))
+    cells = _explode_bars(ranked, ["symbol", "received_at", "payload_rank"])
     return (cells.filter(_bar_problem(F.col("bar")).isNull())
             .select("symbol", "received_at", "position", "payload_rank", *_bar_columns(F.col("bar"))))
 
@@ -162,16 +166,12 @@ def kline_rejects(landings: DataFrame) -> DataFrame:
     close time or trade count not an integer) or 'bad_payload' (the payload
     is not a JSON array of arrays; one row per landing, position NULL).
     """
-    parsed = landings.select(
-        normalize_symbol("symbol").alias("symbol"), "received_at",
-        _bars().alias("bars"))
-    bad_payload = parsed.filter(F.col("bars").isNull()).select(
-        "symbol", "received_at", F.lit(None).cast("int").alias("position"),
-        F.lit("bad_payload").alias("reason"))
-    bad_bars = (_explode_bars(parsed, ["symbol", "received_at"])
-                .select("symbol", "received_at", "position", _bar_problem(F.col("bar")).alias("reason"))
-                .filter(F.col("reason").isNotNull()))
-    return bad_bars.unionByName(bad_payload)
+    parsed = _with_bars(landings).select(
+        normalize_symbol("symbol").alias("symbol"), "received_at", "bars", F.col("bars").isNull().alias("is_bad"))
+    # The outer explode gives one row without position for a bad payload, and for an array without bars.
+    rows = parsed.select("symbol", "received_at", "is_bad", F.posexplode_outer("bars").alias("position", "bar"))
+    reason = F.when(F.col("is_bad"), F.lit("bad_payload")).when(F.col("position").isNotNull(), _bar_problem(F.col("bar")))
+    return rows.select("symbol", "received_at", "position", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
 def kline_cell_text(landings: DataFrame, position: int) -> DataFrame:
@@ -202,13 +202,17 @@ def _typed_levels(side: Column) -> Column:
         parse_price(F.get(lv, 0)).alias("price"), parse_price(F.get(lv, 1)).alias("quantity"))).cast(LEVELS)
 
 
-def _depth_parsed(landings: DataFrame, keep_payload: bool) -> DataFrame:
-    keys = F.json_object_keys("payload")
-    doc = _only_document(_DEPTH_SCHEMA)
-    return landings.select(
-        normalize_symbol("symbol").alias("symbol"), "received_at",
-        *(["payload"] if keep_payload else []),
-        keys.alias("keys"), doc.alias("doc"), F.col("payload").rlike(_BARE_UPDATE_ID).alias("has_id"))
+def parsed_depth(landings: DataFrame) -> DataFrame:
+    """Depth landings with their payload parsed into ``doc`` and its ``keys``, and
+    the ``reason`` why it is dropped, or NULL. As with ``parsed_klines``, a job
+    that needs snapshots and rejects writes this once."""
+    parsed = landings.withColumns({
+        "keys": F.json_object_keys("payload"), "doc": _only_document(_DEPTH_SCHEMA), "has_id": F.col("payload").rlike(_BARE_UPDATE_ID)})
+    return parsed.withColumn("reason", _depth_problem()).drop("has_id")
+
+
+def _with_doc(landings: DataFrame) -> DataFrame:
+    return landings if "doc" in landings.columns else parsed_depth(landings)
 
 
 def _side(name: str) -> Column:
@@ -226,9 +230,8 @@ def _depth_problem() -> Column:
 
 def depth_snapshots(landings: DataFrame, keep_payload: bool = False) -> DataFrame:
     """Valid depth snapshots; ``keep_payload`` keeps the raw text for tie-breaks."""
-    parsed = _depth_parsed(landings, keep_payload)
-    return parsed.filter(_depth_problem().isNull()).select(
-        "symbol", F.col("received_at").alias("timestamp"),
+    return _with_doc(landings).filter(F.col("reason").isNull()).select(
+        normalize_symbol("symbol").alias("symbol"), F.col("received_at").alias("timestamp"),
         F.col("doc.lastUpdateId").try_cast("bigint").alias("last_update_id"),
         _typed_levels(_side("bids")).alias("bids"),
         _typed_levels(_side("asks")).alias("asks"),
@@ -249,12 +252,11 @@ def read_depth(landings: DataFrame) -> DataFrame:
 def depth_rejects(landings: DataFrame) -> DataFrame:
     """Depth landings that ``read_depth`` drops, with the first reason that
     applies: 'bad_json', 'no_update_id' or 'bad_level'."""
-    parsed = _depth_parsed(landings, keep_payload=False)
-    return (parsed.select("symbol", "received_at", _depth_problem().alias("reason"))
+    return (_with_doc(landings).select(normalize_symbol("symbol").alias("symbol"), "received_at", "reason")
             .filter(F.col("reason").isNotNull()))
 
 
 __all__ = [
     "PRICE", "read_klines", "kline_rejects", "read_depth", "depth_rejects", "kline_cells",
-    "kline_cell_text", "ranked_kline_sightings", "depth_snapshots", "normalize_symbol",
+    "kline_cell_text", "ranked_kline_sightings", "depth_snapshots", "normalize_symbol", "parsed_klines", "parsed_depth",
 ]

@@ -15,7 +15,7 @@ from marketlake.operators import books as book_ops
 from marketlake.operators.lifecycle import flatten_logs
 from marketlake.plans import ingest, storage
 from marketlake.plans.processing import commit_batch
-from marketlake.schemas import CANDLES, MERGED_BOOKS, SIGHTED_CANDLES
+from marketlake.schemas import CANDLES
 from marketlake.session import scratch
 from marketlake.sources import landings, messages
 from marketlake.streaming.sources import state_partitions
@@ -28,21 +28,23 @@ def _put_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
 
 
+def _staged(df: DataFrame, path: str) -> DataFrame:
+    """Write rows that a batch reads several times, and read them back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def kline_batch_writer(tables: str, state: DataFrame):
     """foreachBatch function storing one micro-batch of kline landings; the
     collector state starts as ``state``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         with scratch(spark, "kline-batch") as folder:
-            batch.write.parquet(f"{folder}/landed")
-            landed = spark.read.schema(batch.schema).parquet(f"{folder}/landed")
-            path = f"{tables}/candles"
-            load = ingest.merge_candles(spark, ingest.sighted_candles(landed), path, folder)
-            stored = storage.read_slices(spark, path, SIGHTED_CANDLES, storage.touched_days(load))
-            place = ["symbol", "timestamp", "received_at", "position"]
+            landed = _staged(landings.parsed_klines(batch), f"{folder}/landed")
+            load = ingest.merge_candles(spark, ingest.sighted_candles(landed), f"{tables}/candles", folder)
             _put_batch(landings.kline_rejects(landed), f"{tables}/kline_rejects", batch_id)
             ingest.advance_collector_state(spark, tables, load, state, True, dt.datetime.now(UTC))
-            _put_batch(messages.publish_candles(load.join(stored.select(*place), place, "left_semi")),
+            _put_batch(messages.publish_candles(load.filter("is_stored").dropna(subset=["symbol", "received_at"])),
                        f"{tables}/messages", batch_id)
     return write
 
@@ -52,18 +54,11 @@ def depth_batch_writer(tables: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         with scratch(spark, "depth-batch") as folder:
-            batch.write.parquet(f"{folder}/landed")
-            landed = spark.read.schema(batch.schema).parquet(f"{folder}/landed")
-            path = f"{tables}/orderbook_data"
+            landed = _staged(landings.parsed_depth(batch), f"{folder}/landed")
             snapshots = landings.depth_snapshots(landed, keep_payload=True)
-            book_ops.latest_per_key(snapshots, keep_payload=True).write.parquet(f"{folder}/new")
-            new = spark.read.schema(MERGED_BOOKS).parquet(f"{folder}/new")
-            ingest.upsert_books(spark, new, path)
-            stored = storage.read_slices(spark, path, MERGED_BOOKS, storage.touched_days(new))
-            key = ["symbol", "timestamp", "last_update_id", "payload"]
+            stored = ingest.upsert_books(spark, book_ops.latest_per_key(snapshots, keep_payload=True), f"{tables}/orderbook_data", folder)
             _put_batch(landings.depth_rejects(landed), f"{tables}/depth_rejects", batch_id)
-            _put_batch(messages.publish_books(new.join(stored.select(*key), key, "left_semi")),
-                       f"{tables}/book_messages", batch_id)
+            _put_batch(messages.publish_books(stored.dropna(subset=["symbol", "timestamp"])), f"{tables}/book_messages", batch_id)
     return write
 
 
