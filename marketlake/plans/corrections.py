@@ -44,9 +44,8 @@ def correct_candles(spark: SparkSession, landed: DataFrame, path: str) -> DataFr
     Days without such a minute stay untouched."""
     report = f"{work_dir(spark, 'candle-corrections')}/report"
     with scratch(spark, "corrections") as folder:
-        latest_candles(landed).write.parquet(f"{folder}/latest")
-        latest = spark.read.schema(SIGHTED_CANDLES).parquet(f"{folder}/latest")
-        stored = storage.read_slices(spark, path, SIGHTED_CANDLES, storage.touched_days(latest))
+        latest, days = storage.staged_days(latest_candles(landed), f"{folder}/latest")
+        stored = storage.read_slices(spark, path, SIGHTED_CANDLES, days)
         old = stored.select("symbol", "timestamp", "day", F.struct(*COMPARED).alias("old"))
         changed = latest.join(old, ["symbol", "timestamp", "day"], "left").filter(~F.struct(*COMPARED).eqNullSafe(F.col("old")))
         changed.write.parquet(f"{folder}/changed")

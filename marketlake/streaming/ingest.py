@@ -28,19 +28,13 @@ def _put_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
 
 
-def _staged(df: DataFrame, path: str) -> DataFrame:
-    """Write rows that a batch reads several times, and read them back."""
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def kline_batch_writer(tables: str, state: DataFrame):
     """foreachBatch function storing one micro-batch of kline landings; the
     collector state starts as ``state``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         with scratch(spark, "kline-batch") as folder:
-            landed = _staged(landings.parsed_klines(batch), f"{folder}/landed")
+            landed = storage.staged(landings.parsed_klines(batch), f"{folder}/landed")
             load = ingest.merge_candles(spark, ingest.sighted_candles(landed), f"{tables}/candles", folder)
             _put_batch(landings.kline_rejects(landed), f"{tables}/kline_rejects", batch_id)
             ingest.advance_collector_state(spark, tables, load, state, True, dt.datetime.now(UTC))
@@ -54,7 +48,7 @@ def depth_batch_writer(tables: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         with scratch(spark, "depth-batch") as folder:
-            landed = _staged(landings.parsed_depth(batch), f"{folder}/landed")
+            landed = storage.staged(landings.parsed_depth(batch), f"{folder}/landed")
             snapshots = landings.depth_snapshots(landed, keep_payload=True)
             stored = ingest.upsert_books(spark, book_ops.latest_per_key(snapshots, keep_payload=True), f"{tables}/orderbook_data", folder)
             _put_batch(landings.depth_rejects(landed), f"{tables}/depth_rejects", batch_id)

@@ -41,6 +41,14 @@ def test_candles_take_their_latest_revision_and_other_days_stay(spark):
     assert {r.close_price for r in storage.read_days(spark, f"{out}/candles", CANDLES).collect()} == {2, 3, 5, 6}
 
 
+def test_days_are_noted_while_rows_are_written(spark):
+    out = work_dir(spark, "t-days")
+    rows = spark.createDataFrame([(dt.date(2026, 2, day), day) for day in (3, 1, 3)], "day date, n int")
+    for name, some in (("all", rows), ("none", rows.filter("n > 9"))):
+        kept, days = storage.staged_days(some, f"{out}/{name}")
+        assert days == storage.touched_days(kept) and sorted(kept.collect()) == sorted(some.collect())
+
+
 def test_corrected_corpus_holds_every_latest_revision(spark, small_root):
     report = corrections.correct_stored_candles(spark, small_root)
     actions = {r.action: r["count"] for r in report.groupBy("action").count().collect()}
