@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators.candles import BAR_VALUES, resample
@@ -45,10 +45,11 @@ def closing_writer(store: str, timeframe: str = "5", lateness_minutes: int = 6)
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         with scratch(spark, "sightings") as folder:
-            sighted(batch, timeframe).write.parquet(f"{folder}/rows")
+            noted = Observation()
+            sighted(batch, timeframe).observe(noted, F.min("period").alias("first"), F.max("period").alias("last")).write.parquet(f"{folder}/rows")
             sightings = spark.read.schema(MINUTE).parquet(f"{folder}/rows")
             # Only bars in the time that this batch covers can have late revisions.
-            covered = sightings.agg(F.min("period"), F.max("period")).first()
+            covered = noted.get["first"], noted.get["last"]
             sent = (collected(spark, store, "minutes", MINUTE, batch_id)
                     .where(F.col("period").between(*(F.lit(ms).cast("long") for ms in covered)))
                     .select("symbol", "period", "timestamp", F.struct(*RANK).alias("kept")))
@@ -88,4 +89,6 @@ def wrong_bars(spark: SparkSession, store: str, landed: DataFrame, timeframe: st
     expected = resample(latest_minutes(sighted(landed, timeframe).exceptAll(late)), timeframe)
     sent = spark.read.schema(expected.schema).parquet(f"{store}/bars").select(*expected.columns)
     found = sent.unionByName(resample(snapshot(spark, store, "open", MINUTE), timeframe))
-    return expected.exceptAll(found).unionByName(found.exceptAll(expected))
+    # Counted together, so that the landings are read once and not for each direction.
+    counted = expected.withColumn("n", F.lit(1)).unionByName(found.withColumn("n", F.lit(-1)))
+    return counted.groupBy(*expected.columns).agg(F.sum("n").alias("n")).filter("n <> 0").drop("n")
